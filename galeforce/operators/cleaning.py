@@ -228,15 +228,16 @@ def cap_outliers(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0)
 
 
 def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0, keep_bucket: bool = False,
-          repair: bool = False) -> DataFrame:
+          repair: bool = False, order: Sequence[str] | None = None) -> DataFrame:
     """De-duplicate (latest ingest wins), impute, then cap the target measure.
 
     With ``repair`` out-of-range measures are set to NULL after
     de-duplication, so they are imputed instead of quarantined. With
     ``keep_bucket`` the internal day and bucket columns stay, letting a
-    following per-day step reuse the partitioning.
+    following per-day step reuse the partitioning. ``order`` overrides the
+    columns that pick the surviving copy of a key (see :func:`dedup_latest`).
     """
-    latest = dedup_latest(df, spec)
+    latest = dedup_latest(df, spec, order)
     if repair:
         latest = nullify_out_of_range(latest)
     b = with_bucket(latest.select(*spec.reading_columns), spec)

@@ -17,9 +17,12 @@ from galeforce.operators import cleaning as cl
 from galeforce.operators import quality as q
 from galeforce.operators import reports as rp
 from galeforce.operators import summaries as sm
+from galeforce.plans import audit, layers
+from galeforce.plans.layers import LayerTables
 from galeforce.session import configure
+from galeforce.sources import csv, tables
 from galeforce.sources.tables import read_input, read_readings
-from galeforce.spec import RAW_COLUMNS, READINGS
+from galeforce.spec import LINEAGE_COLUMNS, RAW_COLUMNS, READINGS
 
 DEFAULT_SET = "default"
 
@@ -206,3 +209,60 @@ def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared reading columns of the raw readings, lineage left out."""
     return _raw(spark, data_dir).select(*RAW_COLUMNS)
+
+
+# --- tables, files and scheduled layers -----------------------------------------
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the raw readings as a catalog table, then read it by name."""
+    spark = _start(spark)
+    ns = tables.fresh_namespace(spark, "raw")
+    tables.register_parquet(spark, f"{ns}.turbine_readings", f"{data_dir.rstrip('/')}/turbine_readings.parquet")
+    return tables.scan_table(spark, f"{ns}.turbine_readings")
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the declared reading columns to a new table twice; read it back."""
+    spark = _start(spark)
+    target = f"{tables.fresh_namespace(spark, 'overwrite')}.readings"
+    rows = table_scan_columns(spark, data_dir)
+    tables.overwrite_table(rows, target)
+    return tables.overwrite_table(rows, target)
+
+
+def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed data lines of the latest version of every landed file."""
+    landed = read_input(_start(spark), data_dir, "landed_lines")
+    return csv.malformed_lines(csv.versions(landed, "latest"))
+
+
+def _layer_tables(spark: SparkSession) -> LayerTables:
+    return LayerTables(tables.fresh_namespace(spark, "layers"))
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver_quarantine and silver_cleaned_readings; return the cleaned table."""
+    layer = _layer_tables(_start(spark))
+    result = layers.silver_refresh(_raw(spark, data_dir), default_rules_of(spark, data_dir), layer)
+    return result.cleaned
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver, then the four gold tables; returns their row counts."""
+    layer = _layer_tables(_start(spark))
+    layers.silver_refresh(_raw(spark, data_dir), default_rules_of(spark, data_dir), layer)
+    return layers.gold_refresh(spark, layer)
+
+
+def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declarative silver: lineage kept in both tables, rows without power dropped."""
+    layer = _layer_tables(_start(spark))
+    result = layers.silver_refresh(
+        _raw(spark, data_dir), default_rules_of(spark, data_dir), layer,
+        keep_lineage=True, expectations=[layers.POWER_PRESENT],
+    )
+    return result.cleaned.select(*READINGS.reading_columns, *LINEAGE_COLUMNS)
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.run_audit(_raw(spark, data_dir), default_rules_of(spark, data_dir))

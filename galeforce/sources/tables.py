@@ -159,3 +159,19 @@ def new_records(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
         return df
     stored = spark.table(table).select(*keys)
     return df.join(stored, _keys_equal(df, stored, keys), "left_anti")
+
+
+def fresh_namespace(spark: SparkSession, label: str) -> str:
+    """Create a new, empty namespace stored under the shared folder; return its name."""
+    from galeforce.session import scratch_path
+
+    location = scratch_path(spark, label)
+    name = f"{label}_{location.rsplit('-', 1)[-1]}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
+
+
+def register_parquet(spark: SparkSession, table: str, path: str) -> None:
+    """Register existing Parquet files as an external catalog table."""
+    ensure_namespace(spark, table)
+    spark.catalog.createTable(table, path=path, source="parquet")

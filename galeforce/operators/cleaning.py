@@ -79,22 +79,7 @@ def _null_in(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _day_ends(b: DataFrame, spec: SeriesSpec, measures: Sequence[str]) -> DataFrame:
-    """Per bucket and measure: the first and the last non-null value by time.
-
-    A NULL instant sits alone in the NULL day, so its ordering value only has to
-    be non-null.
-    """
-    instant = F.coalesce(F.unix_micros(F.col(spec.time)), F.lit(_MIN_LONG))
-    aggs = []
-    for i, m in enumerate(measures):
-        ordering = F.when(F.col(m).isNotNull(), instant)
-        aggs.append(F.min_by(F.col(m), ordering).alias(f"_first{i}"))
-        aggs.append(F.max_by(F.col(m), ordering).alias(f"_last{i}"))
-    return b.groupBy(*spec.series, DAY).agg(*aggs)
-
-
-def _carries(days: DataFrame, spec: SeriesSpec, measures: Sequence[str], how: str) -> DataFrame:
+def _carries(days: DataFrame, spec: SeriesSpec, n_measures: int, how: str) -> DataFrame:
     """Values carried into each bucket from the series' other days.
 
     ``_fwd`` is the last non-null value of an earlier day, ``_bwd`` the first
@@ -106,47 +91,143 @@ def _carries(days: DataFrame, spec: SeriesSpec, measures: Sequence[str], how: st
     earlier = asc.rowsBetween(Window.unboundedPreceding, -1)
     whole = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     later = desc.rowsBetween(Window.unboundedPreceding, -1)
-    cols = []
-    for i in range(len(measures)):
+    cols = {}
+    for i in range(n_measures):
         if how in ("forward", "impute"):
-            cols.append(F.last(f"_last{i}", ignorenulls=True).over(earlier).alias(f"_fwd{i}"))
+            cols[f"_fwd{i}"] = F.last(f"_last{i}", ignorenulls=True).over(earlier)
         if how == "impute":
-            cols.append(F.first(f"_first{i}", ignorenulls=True).over(whole).alias(f"_head{i}"))
+            cols[f"_head{i}"] = F.first(f"_first{i}", ignorenulls=True).over(whole)
         if how == "backward":
-            cols.append(F.last(f"_first{i}", ignorenulls=True).over(later).alias(f"_bwd{i}"))
-    return days.select(bucket_key(spec.series, F.col(DAY)).alias(BUCKET), *cols)
+            cols[f"_bwd{i}"] = F.last(f"_first{i}", ignorenulls=True).over(later)
+    return days.withColumns(cols) if cols else days
+
 
+def _merged_moments(days: DataFrame, spec: SeriesSpec, lead_value) -> DataFrame:
+    """Series mean and sample deviation of the filled target, from bucket moments.
+
+    Each bucket contributes the moments (``_n``, ``_mu``, ``_v``) of its rows
+    filled from inside the bucket, plus ``_lead`` leading rows that all take
+    the carried value ``lead_value``. Blocks are merged with Chan's formula on
+    the small table. A series with a NULL key part gets no statistics.
+    """
+    whole = Window.partitionBy(*spec.series)
+    n = F.col("_n").cast("double")
+    lead = F.when(lead_value.isNotNull(), F.col("_lead")).otherwise(F.lit(0)).cast("double")
+    v = F.coalesce(lead_value, F.lit(0.0))
+    with_lead = days.withColumns({"_lv": v, "_ln": lead})
+    total = F.sum(n + F.col("_ln")).over(whole)
+    sums = F.sum(F.coalesce(n * F.col("_mu"), F.lit(0.0)) + F.col("_ln") * F.col("_lv")).over(whole)
+    step = with_lead.withColumn("_total", total).withColumn(
+        "_mean", F.when(F.col("_total") > 0, sums / F.col("_total"))
+    )
+    m2 = F.sum(
+        F.coalesce(n * F.col("_v") + n * (F.col("_mu") - F.col("_mean")) ** 2, F.lit(0.0))
+        + F.col("_ln") * (F.col("_lv") - F.coalesce(F.col("_mean"), F.lit(0.0))) ** 2
+    ).over(whole)
+    masked = _null_in(spec.series)
+    return step.withColumns(
+        {
+            SERIES_MEAN: F.when(~masked & (F.col("_total") > 0), F.col("_mean")),
+            SERIES_STD: F.when(~masked & (F.col("_total") > 1), F.sqrt(m2 / (F.col("_total") - 1))),
+        }
+    )
 
-def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[str] | None = None) -> DataFrame:
-    """Fill NULL measures of a bucketed frame; see :func:`impute_missing`.
+
+def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[str] | None = None,
+                  n_std: float | None = None, with_stats: bool = False, flag_capped: str | None = None) -> DataFrame:
+    """Fill NULL measures of a bucketed frame, optionally capping the target.
 
     ``how`` is ``forward`` (latest earlier value), ``backward`` (earliest later
-    value) or ``impute`` (forward, then the series' first value for leading
-    gaps). Rows are neither added nor removed and present values never change.
+    value), ``impute`` (forward, then the series' first value for leading
+    gaps) or ``none``. Rows are neither added nor removed and present values
+    never change. With ``n_std`` the filled target is clamped to its series'
+    mean ± ``n_std`` sample deviations; ``with_stats`` adds those statistics
+    as ``series_mean`` and ``series_std`` instead. ``flag_capped`` names a
+    boolean column added to say whether capping changed the row's target.
+
+    One window pass inside each bucket feeds one per-bucket aggregate (the
+    carried values and the target's moments); the small per-bucket table is
+    windowed per series and joined back once. Grouping by the bucket reuses
+    the window's partitioning, so the big data is shuffled once.
     """
-    if how not in ("forward", "backward", "impute"):
+    if how not in ("forward", "backward", "impute", "none"):
         raise ValueError(f"unknown fill direction {how!r}")
+    moments = n_std is not None or with_stats
+    if moments and how not in ("impute", "none"):
+        raise ValueError("series statistics need an imputed or unfilled target")
     measures = list(measures or spec.measures)
-    carry = _carries(_day_ends(b, spec, measures), spec, measures, how)
+    if moments and spec.target not in measures:
+        measures.append(spec.target)
 
     t = F.col(spec.time)
-    if how == "backward":
-        inside = Window.partitionBy(BUCKET).orderBy(t.desc_nulls_last())
+    # The series and day columns travel inside the bucket struct and are
+    # rebuilt from it at the end, so both consumers of the shuffle below (the
+    # per-bucket aggregate and the final join) read the same columns and Spark
+    # runs the shuffle once.
+    core = b.drop(*spec.series, DAY)
+    others = [c for c in core.columns if c not in (BUCKET, spec.time, *measures)]
+    if how == "none":
+        local = core
+        loc = {m: F.col(m) for m in measures}
     else:
-        inside = Window.partitionBy(BUCKET).orderBy(t.asc_nulls_first())
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumns({f"_loc{i}": F.last(m, ignorenulls=True).over(running) for i, m in enumerate(measures)})
+        order = t.desc_nulls_last() if how == "backward" else t.asc_nulls_first()
+        running = Window.partitionBy(BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        local = core.withColumns(
+            {f"_loc{i}": F.last(m, ignorenulls=True).over(running) for i, m in enumerate(measures)}
+        )
+        loc = {m: F.col(f"_loc{i}") for i, m in enumerate(measures)}
+
+    aggs = []
+    if how != "none":
+        instant = F.coalesce(F.unix_micros(t), F.lit(_MIN_LONG))
+        for i, m in enumerate(measures):
+            ordering = F.when(F.col(m).isNotNull(), instant)
+            aggs.append(F.min_by(F.col(m), ordering).alias(f"_first{i}"))
+            aggs.append(F.max_by(F.col(m), ordering).alias(f"_last{i}"))
+    if moments:
+        x = loc[spec.target]
+        aggs += [F.count(x).alias("_n"), F.avg(x).alias("_mu"), F.var_pop(x).alias("_v"),
+                 F.count_if(x.isNull()).alias("_lead")]
+    if others:
+        aggs.append(F.count(F.struct(*others)).alias("_rows"))
+    # Group by the bucket struct alone and read series and day back from it, so
+    # this branch needs exactly the columns the join branch needs and Spark
+    # reuses one shuffle for both.
+    days = local.groupBy(BUCKET).agg(*aggs).select(
+        "*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in spec.series], F.col(f"{BUCKET}.{DAY}").alias(DAY)
+    )
+    days = _carries(days, spec, len(measures), how)
+    ti = measures.index(spec.target)
+    if moments:
+        lead_value = F.coalesce(F.col(f"_fwd{ti}"), F.col(f"_head{ti}")) if how == "impute" else F.lit(None)
+        days = _merged_moments(days, spec, lead_value.cast("double"))
+    carried = [c for c in days.columns if c.startswith(("_fwd", "_bwd", "_head")) or c in (SERIES_MEAN, SERIES_STD)]
+    joined = local.join(days.select(BUCKET, *carried), BUCKET, "left")
 
-    joined = local.join(carry, BUCKET, "left")
     filled = {}
     for i, m in enumerate(measures):
         if how == "forward":
-            filled[m] = F.coalesce(F.col(f"_loc{i}"), F.col(f"_fwd{i}"))
+            filled[m] = F.coalesce(loc[m], F.col(f"_fwd{i}"))
         elif how == "backward":
-            filled[m] = F.coalesce(F.col(f"_loc{i}"), F.col(f"_bwd{i}"))
-        else:
-            filled[m] = F.coalesce(F.col(f"_loc{i}"), F.col(f"_fwd{i}"), F.col(f"_head{i}"))
-    return joined.withColumns(filled).select(*b.columns)
+            filled[m] = F.coalesce(loc[m], F.col(f"_bwd{i}"))
+        elif how == "impute":
+            filled[m] = F.coalesce(loc[m], F.col(f"_fwd{i}"), F.col(f"_head{i}"))
+    out = joined.withColumns(filled) if filled else joined
+    rebuilt = {c: F.col(f"{BUCKET}.{c}") for c in spec.series}
+    rebuilt[DAY] = F.col(f"{BUCKET}.{DAY}")
+    out = out.withColumns({c: e for c, e in rebuilt.items() if c in b.columns})
+    keep = list(b.columns)
+    if n_std is not None:
+        x, mean, std = F.col(spec.target), F.col(SERIES_MEAN), F.col(SERIES_STD)
+        clamp = F.greatest(mean - F.lit(n_std) * std, F.least(x, mean + F.lit(n_std) * std))
+        capped = F.when(x.isNotNull() & mean.isNotNull() & std.isNotNull(), clamp).otherwise(x)
+        if flag_capped:
+            out = out.withColumn(flag_capped, ~capped.eqNullSafe(x))
+            keep.append(flag_capped)
+        out = out.withColumn(spec.target, capped)
+    if with_stats:
+        keep += [SERIES_MEAN, SERIES_STD]
+    return out.select(*keep)
 
 
 def forward_fill(df: DataFrame, spec: SeriesSpec = READINGS, measures: Sequence[str] | None = None) -> DataFrame:
@@ -168,62 +249,24 @@ def impute_missing(df: DataFrame, spec: SeriesSpec = READINGS, measures: Sequenc
     return drop_bucket(fill_bucketed(with_bucket(df, spec), spec, "impute", measures))
 
 
-def series_moments(b: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Per bucket: the series' mean and sample deviation of the target measure.
+def attach_series_baseline(df: DataFrame, spec: SeriesSpec = READINGS, impute: bool = False) -> DataFrame:
+    """Add ``series_mean`` and ``series_std`` of the target measure to every row.
 
-    Bucket moments are aggregated where the data already is (grouping by the
-    bucket needs no shuffle after a bucketed fill), then merged per series on
-    the small table with Chan's formula. A series with a NULL key part gets no
-    statistics.
+    With ``impute`` the measures are imputed in the same pass and the
+    statistics describe the imputed target.
     """
-    x = F.col(spec.target)
-    per_bucket = b.groupBy(BUCKET, *spec.series).agg(
-        F.count(x).alias("_n"),
-        F.avg(x).alias("_mu"),
-        F.var_pop(x).alias("_v"),
-    )
-    whole = Window.partitionBy(*spec.series)
-    n = F.col("_n").cast("double")
-    total = F.sum("_n").over(whole)
-    mean = F.when(total > 0, F.sum(F.coalesce(n * F.col("_mu"), F.lit(0.0))).over(whole) / total)
-    merged = per_bucket.withColumn("_total", total).withColumn("_mean", mean)
-    m2 = F.sum(
-        F.coalesce(n * F.col("_v") + n * (F.col("_mu") - F.col("_mean")) ** 2, F.lit(0.0))
-    ).over(whole)
-    masked = _null_in(spec.series)
-    return merged.select(
-        BUCKET,
-        F.when(~masked & (F.col("_total") > 0), F.col("_mean")).alias(SERIES_MEAN),
-        F.when(~masked & (F.col("_total") > 1), F.sqrt(m2 / (F.col("_total") - 1))).alias(SERIES_STD),
-    )
-
-
-def attach_series_baseline(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
-    """Add ``series_mean`` and ``series_std`` of the target measure to every row."""
-    b = with_bucket(df, spec)
-    out = b.join(series_moments(b, spec), BUCKET, "left")
+    out = fill_bucketed(with_bucket(df, spec), spec, "impute" if impute else "none", with_stats=True)
     return out if BUCKET in df.columns else drop_bucket(out)
 
 
-def cap_bucketed(b: DataFrame, spec: SeriesSpec, n_std: float) -> DataFrame:
-    """Clamp the target to mean ± n_std deviations of its whole series, once."""
-    stats = series_moments(b, spec)
-    x = F.col(spec.target)
-    m, s = F.col(SERIES_MEAN), F.col(SERIES_STD)
-    capped = F.when(
-        x.isNotNull() & m.isNotNull() & s.isNotNull(),
-        F.greatest(m - F.lit(n_std) * s, F.least(x, m + F.lit(n_std) * s)),
-    ).otherwise(x)
-    return b.join(stats, BUCKET, "left").withColumn(spec.target, capped).select(*b.columns)
-
-
-def cap_outliers(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0) -> DataFrame:
+def cap_outliers(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0, impute: bool = False) -> DataFrame:
     """Clamp the target measure per series; drops no rows and keeps NULL as NULL.
 
     Statistics cover every row of the series, the outlier included, so
-    capping twice would move values again; apply it once.
+    capping twice would move values again; apply it once. With ``impute`` the
+    measures are imputed first, in the same pass.
     """
-    out = cap_bucketed(with_bucket(df, spec), spec, n_std)
+    out = fill_bucketed(with_bucket(df, spec), spec, "impute" if impute else "none", n_std=n_std)
     return out if BUCKET in df.columns else drop_bucket(out)
 
 
@@ -241,7 +284,7 @@ def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0, keep_b
     if repair:
         latest = nullify_out_of_range(latest)
     b = with_bucket(latest.select(*spec.reading_columns), spec)
-    out = cap_bucketed(fill_bucketed(b, spec, "impute"), spec, n_std)
+    out = fill_bucketed(b, spec, "impute", n_std=n_std)
     return out if keep_bucket else drop_bucket(out)
 
 
@@ -249,4 +292,4 @@ def clean_with_lineage(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float
     """Like :func:`clean`, keeping the surviving copy's lineage columns."""
     latest = dedup_latest(df, spec)
     b = with_bucket(latest.select(*spec.reading_columns, *[c for c in spec.lineage if c in df.columns]), spec)
-    return drop_bucket(cap_bucketed(fill_bucketed(b, spec, "impute"), spec, n_std))
+    return drop_bucket(fill_bucketed(b, spec, "impute", n_std=n_std))

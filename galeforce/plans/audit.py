@@ -50,15 +50,14 @@ def run_audit(raw: DataFrame, rules: Sequence[q.Rule], spec: SeriesSpec = READIN
     deduped = cl.dedup_latest(q.valid_rows(gated, rules), spec).select(*spec.reading_columns)
     x = F.col(spec.target)
     b = cl.with_bucket(deduped, spec).withColumn("_was_null", x.isNull())
-    filled = cl.fill_bucketed(b, spec, "impute").withColumn("_before_cap", x)
-    cleaned = cl.cap_bucketed(filled, spec, n_std).checkpoint()
+    cleaned = cl.fill_bucketed(b, spec, "impute", n_std=n_std, flag_capped="_capped").checkpoint()
 
     work = cleaned.agg(
         F.count(F.lit(1)).alias("cleaned"),
         F.count_if(F.col("_was_null") & x.isNotNull()).alias("power_filled"),
-        F.count_if(~F.col("_before_cap").eqNullSafe(x)).alias("power_capped"),
+        F.count_if(F.col("_capped")).alias("power_capped"),
     )
-    plain = cleaned.drop("_was_null", "_before_cap")
+    plain = cleaned.drop("_was_null", "_capped")
     daily = sm.daily_summary(plain, spec).agg(F.count(F.lit(1)).alias("daily_rows"))
     flagged = an.detect_anomalies(plain, spec)
     found = flagged.agg(F.count(F.lit(1)).alias("anomalies"))

@@ -73,11 +73,11 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.attach_series_baseline(cl.impute_missing(_deduped_valid(spark, data_dir)))
+    return cl.attach_series_baseline(_deduped_valid(spark, data_dir), impute=True)
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.cap_outliers(cl.impute_missing(_deduped_valid(spark, data_dir)))
+    return cl.cap_outliers(_deduped_valid(spark, data_dir), impute=True)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "galeforce") -> SparkSession:
-    """A local session for development and tests, with the UI off."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "galeforce",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A local session for development and tests, with the UI off.
+
+    ``extra`` adds settings that must be fixed at start, such as
+    ``spark.sql.warehouse.dir``.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -41,7 +46,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "galef
         .config("spark.driver.memory", os.environ.get("GALEFORCE_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in SQL_SETTINGS.items():
+    for key, value in {**SQL_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -71,10 +71,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     one task holds; landing files are one site group's day.
     """
     whole = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
     return whole.select(

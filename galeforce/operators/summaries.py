@@ -101,3 +101,26 @@ def distinct_series_count(df: DataFrame, scope: str, spec: SeriesSpec = READINGS
         .agg(F.count(F.lit(1)).alias("series_count"))
         .select(F.lit(scope).alias("scope"), "series_count")
     )
+
+
+def late_arrivals(raw: DataFrame, spec: SeriesSpec = READINGS, grace_days: int = 1,
+                  ingested: str = "_ingested_at") -> DataFrame:
+    """Per site and UTC reading day: readings, those ingested late, and the worst delay.
+
+    A reading is late when it was ingested on or after the end of the
+    ``grace_days``-th day after its own day, i.e. after the run that should
+    have picked it up; late readings change days already published. Readings
+    without an instant are left out.
+    """
+    day = F.to_date(F.col(spec.time))
+    cutoff = F.date_add(day, grace_days + 1).cast("timestamp")
+    delay_hours = (F.unix_micros(F.col(ingested)) - F.unix_micros(F.col(spec.time))) / F.lit(3.6e9)
+    return (
+        raw.filter(F.col(spec.time).isNotNull())
+        .groupBy(spec.series[0], day.alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(F.col(ingested) >= cutoff).alias("late_readings"),
+            round_half_up(F.max(delay_hours), 2).alias("max_delay_hours"),
+        )
+    )

@@ -266,3 +266,17 @@ def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_audit(_raw(spark, data_dir), default_rules_of(spark, data_dir))
+
+
+# --- reports beyond the published dashboards ------------------------------------
+
+def extended_quarantine_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine overview under the ``extended`` rule set (a NULL rule result passes)."""
+    raw = _raw(spark, data_dir).select(*RAW_COLUMNS)
+    rules = q.rules_of_set(read_input(spark, data_dir, "quality_rules"), "extended")
+    return rp.quarantine_by_rule(q.quarantined_rows(raw, rules))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and reading day: readings ingested after the next daily run."""
+    return sm.late_arrivals(_raw(spark, data_dir))

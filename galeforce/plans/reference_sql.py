@@ -234,6 +234,27 @@ SELECT stage, CAST(row_count AS BIGINT) AS row_count FROM counts,
 
 TABLE_SCAN_SQL = f"SELECT {_RAW6} FROM turbine_readings"
 
+# The extended rule set as stored in the rule table: the five shipped rules plus one that is
+# NULL when a measure is NULL (and therefore passes).
+_EXTENDED_PASS = dict(_RULE_PASS, power_needs_wind="NOT (wind_speed < 1 AND power_output > 0.5)")
+_EXTENDED_FAILED = "list_filter([" + ", ".join(
+    f"CASE WHEN NOT ({c}) THEN '{n}' END" for n, c in _EXTENDED_PASS.items()
+) + "], lambda x: x IS NOT NULL)"
+
+EXTENDED_QUARANTINE_BY_RULE_SQL = f"""
+SELECT failed_rule, CAST(count(*) AS BIGINT) AS rows_quarantined
+FROM (SELECT unnest({_EXTENDED_FAILED}) AS failed_rule FROM turbine_readings)
+GROUP BY failed_rule ORDER BY rows_quarantined DESC, failed_rule"""
+
+LATE_ARRIVALS_SQL = """
+SELECT site_id, CAST(timestamp AS DATE) AS date, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE _ingested_at >= CAST(CAST(timestamp AS DATE) + INTERVAL 2 DAY AS TIMESTAMPTZ))
+       AS BIGINT) AS late_readings,
+  CAST(ROUND(CAST(max((epoch_us(_ingested_at) - epoch_us(timestamp)) / 3.6e9) AS DECIMAL(28,9)), 2) AS DOUBLE)
+    AS max_delay_hours
+FROM turbine_readings WHERE timestamp IS NOT NULL
+GROUP BY site_id, CAST(timestamp AS DATE)"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 REFERENCE_SQL = {
     "dedup_readings": DEDUP_READINGS_SQL,
@@ -269,4 +290,6 @@ REFERENCE_SQL = {
     "table_scan": TABLE_SCAN_SQL,
     "table_overwrite": TABLE_SCAN_SQL,
     "silver_refresh": CLEAN_READINGS_SQL,
+    "extended_quarantine_by_rule": EXTENDED_QUARANTINE_BY_RULE_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
 }

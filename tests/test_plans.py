@@ -28,3 +28,32 @@ def test_daily_summary_scans_once_and_reuses_the_bucket_shuffle(spark, small_dir
 def test_gate_filter_reaches_the_scan(spark, small_dir):
     plan = jobs.quality_valid(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp)" in plan
+
+
+def test_a_hot_series_is_spread_over_many_tasks(spark):
+    from helpers import readings
+    from pyspark.sql import functions as F
+
+    from galeforce.operators import cleaning as cl
+
+    # One turbine, 40 days at six readings an hour, every fifth power missing.
+    rows = [(i / 6, 1, 5.0, 90.0, None if i % 5 == 0 else float(i % 7)) for i in range(40 * 24 * 6)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = cl.clean(readings(spark, rows), keep_bucket=True)
+        tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks >= 3
+
+
+def test_copies_collapse_before_the_shuffle(spark):
+    from helpers import readings
+
+    from galeforce.operators import cleaning as cl
+
+    rows = [(0, 1, 1.0, 1.0, 1.0, 1, "a.csv", 2)] * 5000 + [(1, 1, 1.0, 1.0, 2.0, 1, "a.csv", 3)]
+    deduped = cl.dedup_latest(readings(spark, rows, lineage=True))
+    assert deduped.count() == 2
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan

@@ -8,6 +8,7 @@ the days it covers, not by the table's size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,23 +70,44 @@ def _widen(spark: SparkSession, table: str, incoming: T.StructType) -> list[str]
     return [f.name for f in spark.table(table).schema.fields]
 
 
-def append_table(df: DataFrame, table: str) -> None:
+INGEST_BATCH = "_ingest_batch"
+
+
+def append_table(df: DataFrame, table: str, batch_tag: str | None = None) -> None:
     """Append rows by column name; the table is created on first use.
 
     Columns the batch brings that the table lacks are added to the table, and
     columns the batch lacks are written as NULL. Nothing is de-duplicated.
+
+    With ``batch_tag`` the table is partitioned by ``_ingest_batch`` and the
+    rows are written to the partition named by the tag, replacing whatever an
+    earlier attempt with the same tag wrote: re-running a batch after a crash
+    does not duplicate it. Appends without a tag to such a table get a fresh
+    tag of their own.
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
+    if batch_tag is not None:
+        df = df.withColumn(INGEST_BATCH, F.lit(batch_tag))
     if not spark.catalog.tableExists(table):
-        df.write.format("parquet").saveAsTable(table)
+        writer = df.write.format("parquet")
+        if batch_tag is not None:
+            writer = writer.partitionBy(INGEST_BATCH)
+        writer.saveAsTable(table)
         return
-    columns = _widen(spark, table, df.schema)
+    partitioned = INGEST_BATCH in {c.name for c in spark.catalog.listColumns(table) if c.isPartition}
+    if partitioned and INGEST_BATCH not in df.columns:
+        df = df.withColumn(INGEST_BATCH, F.lit(f"append-{uuid.uuid4().hex}"))
+    columns = _widen(spark, table, df.drop(INGEST_BATCH).schema)
     types = {f.name: f.dataType for f in spark.table(table).schema.fields}
     aligned = df.select(
         *[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns]
     )
-    aligned.write.insertInto(table)
+    if partitioned:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        aligned.write.insertInto(table, overwrite=True)
+    else:
+        aligned.write.insertInto(table)
 
 
 def _keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

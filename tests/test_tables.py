@@ -71,3 +71,15 @@ def test_new_records_are_those_with_unseen_keys(spark):
     tables.upsert_table(stored, t, KEYS, "event_date", day_of())
     assert tables.new_records(stored, t, KEYS).count() == 0
     assert tables.new_records(stored.unionByName(_rows(spark, [99])), t, KEYS).count() == 1
+
+
+def test_replayed_batch_replaces_its_own_partition(spark):
+    t = f"{tables.fresh_namespace(spark, 't')}.raw"
+    tables.append_table(_rows(spark, range(4)), t, batch_tag="s-000000000000")
+    tables.append_table(_rows(spark, range(3)), t, batch_tag="s-000000000001")
+    tables.append_table(_rows(spark, range(3)), t, batch_tag="s-000000000001")
+    assert spark.table(t).count() == 7
+    tables.append_table(_rows(spark, range(2)).withColumn("_run", F.lit("x")), t)
+    out = spark.table(t)
+    assert out.count() == 9
+    assert out.filter("_run = 'x'").count() == 2

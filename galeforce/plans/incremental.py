@@ -118,7 +118,8 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
     configure(spark)
     shared_dir(spark)
     keys = list(spec.key)
-    new = new_records(batch, tables.cleaned, keys).checkpoint()
+    day = F.to_date(F.col(spec.time))
+    new = new_records(batch, tables.cleaned, keys, EVENT_DATE, day).checkpoint()
     if new.isEmpty():
         return _counts(spark, tables)
 

@@ -171,15 +171,22 @@ def upsert_table(
     return spark.table(table)
 
 
-def new_records(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+def new_records(df: DataFrame, table: str, keys: Sequence[str], partition_col: str | None = None,
+                partition_value: Column | None = None) -> DataFrame:
     """Rows of ``df`` whose key equals no key stored in ``table`` (all rows if it is absent).
 
-    NULL key parts never equal anything, so such rows are always new.
+    NULL key parts never equal anything, so such rows are always new. When the
+    table is partitioned by ``partition_col`` and ``partition_value`` computes
+    it from a row's key, only the stored partitions the batch touches are read.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         return df
-    stored = spark.table(table).select(*keys)
+    stored = spark.table(table)
+    if partition_col is not None and partition_value is not None:
+        touched = [r[0] for r in df.select(partition_value.alias("_p")).distinct().collect() if r[0] is not None]
+        stored = stored.filter(F.col(partition_col).isin(touched))
+    stored = stored.select(*keys)
     return df.join(stored, _keys_equal(df, stored, keys), "left_anti")
 
 

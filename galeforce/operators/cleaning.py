@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeforce.functions import bucket_key
+from galeforce.functions import bucket_key, utc_day
 from galeforce.operators.quality import nullify_out_of_range
 from galeforce.spec import READINGS, SeriesSpec
 
@@ -64,8 +64,7 @@ def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Add the UTC day and the (series, day) bucket key, unless already present."""
     if BUCKET in df.columns:
         return df
-    day = F.to_date(F.col(spec.time))
-    return df.withColumn(DAY, day).withColumn(BUCKET, bucket_key(spec.series, F.col(DAY)))
+    return df.withColumn(DAY, utc_day(spec.time)).withColumn(BUCKET, bucket_key(spec.series, F.col(DAY)))
 
 
 def drop_bucket(df: DataFrame) -> DataFrame:

@@ -268,7 +268,7 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_audit(_raw(spark, data_dir), default_rules_of(spark, data_dir))
 
 
-# --- reports beyond the published dashboards ------------------------------------
+# --- further reports ------------------------------------------------------------
 
 def extended_quarantine_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine overview under the ``extended`` rule set (a NULL rule result passes)."""

@@ -6,7 +6,7 @@ over views named ``turbine_readings``, ``quality_rules`` and ``landed_lines``
 SQL uses whole-series window frames that are fine on one machine and small
 data but are exactly what the Spark jobs avoid at scale.
 
-Rounding: Spark rounds the shortest decimal form of a double, so the reference
+Rounding: Spark rounds the shortest decimal form of a double, so this SQL
 rounds a DECIMAL(28,9) cast, which agrees except within 5e-10 of a tie.
 """
 

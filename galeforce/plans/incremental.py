@@ -6,8 +6,8 @@ those alone (de-duplicate, null out-of-range values, impute, cap), and
 upserts the daily statistics, the anomalies and the cleaned readings.
 
 By default the statistics of the new rows replace the stored rows of their
-keys: a turbine-day split over two
-batches ends up with the statistics of the second batch only. With
+keys: a turbine-day split over two batches ends up with the statistics of
+the second batch only. With
 ``recompute`` every touched turbine-day is recomputed from the merged cleaned
 readings instead, and stored anomalies of those days that no longer qualify
 are removed.

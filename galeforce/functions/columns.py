@@ -25,14 +25,22 @@ def utc_day(time_col: str) -> Column:
     return F.to_date(F.col(time_col))
 
 
-def bucket_key(series: Sequence[str], day: Column) -> Column:
-    """One non-null struct naming a (series, day) bucket.
+def bucket_key(series: Sequence[str], day: Column, slice_: Column) -> Column:
+    """One non-null struct naming a (series, day, time slice) bucket.
 
     Struct equality treats NULL fields as equal, so joins and partitions on this
     column group a NULL turbine or a NULL day as a value of its own while the
     struct itself never is NULL.
     """
-    return F.struct(*[F.col(c) for c in series], day.alias("_day"))
+    return F.struct(*[F.col(c) for c in series], day.alias("_day"), slice_.alias("_slice"))
+
+
+def day_slice(time_col: str, day: Column, slices_per_day: int) -> Column:
+    """Index of the equal time slice of its UTC day an instant falls in."""
+    if slices_per_day <= 1:
+        return F.lit(0)
+    seconds = F.unix_seconds(F.col(time_col)) - F.unix_seconds(day.cast("timestamp"))
+    return F.floor(seconds * F.lit(slices_per_day) / F.lit(86400)).cast("int")
 
 
 def in_range(col: str, low: float, high: float) -> Column:

@@ -14,25 +14,55 @@ from galeforce.operators.cleaning import BUCKET, DAY, drop_bucket, with_bucket
 from galeforce.spec import READINGS, SeriesSpec
 
 
+def _day_moments(b: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per bucket: the mean and sample deviation of the target over its whole day.
+
+    Slice moments (count, mean, M2) are aggregated where the data already is
+    and merged per series-day on the small per-slice table.
+    """
+    x = F.col(spec.target)
+    per = b.groupBy(BUCKET).agg(F.count(x).alias("_n"), F.avg(x).alias("_mu"), F.var_pop(x).alias("_v"))
+    per = per.select("*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY)])
+    day = Window.partitionBy(*spec.series, DAY)
+    n = F.col("_n").cast("double")
+    total = F.sum(n).over(day)
+    mean = F.when(total > 0, F.sum(F.coalesce(n * F.col("_mu"), F.lit(0.0))).over(day) / total)
+    step = per.withColumn("_total", total).withColumn("_mean", mean)
+    m2 = F.sum(F.coalesce(n * F.col("_v") + n * (F.col("_mu") - F.col("_mean")) ** 2, F.lit(0.0))).over(day)
+    return step.select(
+        BUCKET,
+        F.col("_mean").alias("_day_mean"),
+        F.when(F.col("_total") > 1, F.sqrt(m2 / (F.col("_total") - 1))).alias("_day_std"),
+    )
+
+
 def attach_daily_baseline(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Add ``date``, ``daily_mean`` and ``daily_std`` (sample) of the target.
 
     The baseline includes the reading itself. Rows with a NULL series key part
-    or NULL instant get no baseline.
+    or NULL instant get no baseline. With one slice per day the baseline is a
+    whole-partition window over the bucket; with more, slice moments are
+    merged per day on the small table and joined back on the bucket key.
     """
     b = with_bucket(df, spec)
-    day = Window.partitionBy(BUCKET)
     x = F.col(spec.target)
     keyed = F.lit(True)
     for c in (*spec.series, spec.time):
         keyed = keyed & F.col(c).isNotNull()
-    out = b.withColumns(
+    if spec.slices_per_day <= 1:
+        day = Window.partitionBy(BUCKET)
+        mean, std = F.avg(x).over(day), F.stddev_samp(x).over(day)
+        based = b
+    else:
+        based = b.join(_day_moments(b, spec), BUCKET, "left")
+        mean, std = F.col("_day_mean"), F.col("_day_std")
+    out = based.withColumns(
         {
             "date": F.col(DAY),
-            "daily_mean": F.when(keyed, F.avg(x).over(day)),
-            "daily_std": F.when(keyed, F.stddev_samp(x).over(day)),
+            "daily_mean": F.when(keyed, mean),
+            "daily_std": F.when(keyed, std),
         }
-    )
+    ).select(*b.columns, "date", "daily_mean", "daily_std")
     return out if BUCKET in df.columns else drop_bucket(out)
 
 

@@ -2,8 +2,9 @@
 
 Scale design. A series (one turbine) can hold a large share of all rows, so
 no operator here partitions by the series alone. Work is partitioned by
-*bucket* = (series, UTC day): the number of rows in a bucket is bounded by the
-sensor's sampling rate, not by the size of the data set.
+*bucket* = (series, UTC day, time slice): the number of rows in a bucket is
+bounded by the sensor's sampling rate, not by the size of the data set, and
+``SeriesSpec.slices_per_day`` cuts the days of a very dense sensor finer.
 
 * Filling runs a running-frame window inside each bucket, then carries values
   across days through a small per-bucket table (one row per series and day),
@@ -27,11 +28,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeforce.functions import bucket_key, utc_day
+from galeforce.functions import bucket_key, day_slice, utc_day
 from galeforce.operators.quality import nullify_out_of_range
 from galeforce.spec import READINGS, SeriesSpec
 
 DAY = "_day"
+SLICE = "_slice"
 BUCKET = "_bucket"
 SERIES_MEAN = "series_mean"
 SERIES_STD = "series_std"
@@ -64,11 +66,13 @@ def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Add the UTC day and the (series, day) bucket key, unless already present."""
     if BUCKET in df.columns:
         return df
-    return df.withColumn(DAY, utc_day(spec.time)).withColumn(BUCKET, bucket_key(spec.series, F.col(DAY)))
+    out = df.withColumn(DAY, utc_day(spec.time))
+    out = out.withColumn(SLICE, day_slice(spec.time, F.col(DAY), spec.slices_per_day))
+    return out.withColumn(BUCKET, bucket_key(spec.series, F.col(DAY), F.col(SLICE)))
 
 
 def drop_bucket(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET, DAY)
+    return df.drop(BUCKET, DAY, SLICE)
 
 
 def _null_in(cols: Sequence[str]) -> Column:
@@ -85,8 +89,8 @@ def _carries(days: DataFrame, spec: SeriesSpec, n_measures: int, how: str) -> Da
     non-null value of a later day, ``_head`` the series' first non-null value.
     The windows run over the small per-day table, partitioned by series.
     """
-    asc = Window.partitionBy(*spec.series).orderBy(F.col(DAY).asc_nulls_first())
-    desc = Window.partitionBy(*spec.series).orderBy(F.col(DAY).desc_nulls_last())
+    asc = Window.partitionBy(*spec.series).orderBy(F.col(DAY).asc_nulls_first(), F.col(SLICE).asc_nulls_first())
+    desc = Window.partitionBy(*spec.series).orderBy(F.col(DAY).desc_nulls_last(), F.col(SLICE).desc_nulls_last())
     earlier = asc.rowsBetween(Window.unboundedPreceding, -1)
     whole = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     later = desc.rowsBetween(Window.unboundedPreceding, -1)
@@ -163,7 +167,7 @@ def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[s
     # rebuilt from it at the end, so both consumers of the shuffle below (the
     # per-bucket aggregate and the final join) read the same columns and Spark
     # runs the shuffle once.
-    core = b.drop(*spec.series, DAY)
+    core = b.drop(*spec.series, DAY, SLICE)
     others = [c for c in core.columns if c not in (BUCKET, spec.time, *measures)]
     if how == "none":
         local = core
@@ -193,7 +197,7 @@ def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[s
     # this branch needs exactly the columns the join branch needs and Spark
     # reuses one shuffle for both.
     days = local.groupBy(BUCKET).agg(*aggs).select(
-        "*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in spec.series], F.col(f"{BUCKET}.{DAY}").alias(DAY)
+        "*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY, SLICE)]
     )
     days = _carries(days, spec, len(measures), how)
     ti = measures.index(spec.target)
@@ -212,8 +216,7 @@ def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[s
         elif how == "impute":
             filled[m] = F.coalesce(loc[m], F.col(f"_fwd{i}"), F.col(f"_head{i}"))
     out = joined.withColumns(filled) if filled else joined
-    rebuilt = {c: F.col(f"{BUCKET}.{c}") for c in spec.series}
-    rebuilt[DAY] = F.col(f"{BUCKET}.{DAY}")
+    rebuilt = {c: F.col(f"{BUCKET}.{c}") for c in (*spec.series, DAY, SLICE)}
     out = out.withColumns({c: e for c, e in rebuilt.items() if c in b.columns})
     keep = list(b.columns)
     if n_std is not None:

@@ -21,23 +21,41 @@ def daily_summary(cleaned: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Min, max, mean (4 places) and count of the target per series and UTC day.
 
     Grouping is on the bucket key, so a frame still partitioned by buckets
-    (``clean(..., keep_bucket=True)``) is aggregated without a shuffle.
+    (``clean(..., keep_bucket=True)``) is aggregated without a shuffle; with
+    several slices per day the slice results are merged per day afterwards,
+    on the small per-slice table.
     """
     x = F.col(spec.target)
-    grouped = with_bucket(cleaned, spec).groupBy(BUCKET).agg(
+    per = with_bucket(cleaned, spec).groupBy(BUCKET).agg(
         F.min(x).alias("min_power"),
         F.max(x).alias("max_power"),
-        round_half_up(F.avg(x), 4).alias("mean_power"),
+        F.sum(x).alias("_sum"),
         F.count(x).alias("record_count"),
     )
-    return grouped.select(
+    per = per.select(
         *[F.col(f"{BUCKET}.{c}").alias(c) for c in spec.series],
         F.col(f"{BUCKET}.{DAY}").alias("date"),
         "min_power",
         "max_power",
-        "mean_power",
+        "_sum",
         "record_count",
     )
+    if spec.slices_per_day > 1:
+        per = per.groupBy(*spec.series, "date").agg(
+            F.min("min_power").alias("min_power"),
+            F.max("max_power").alias("max_power"),
+            F.sum("_sum").alias("_sum"),
+            F.sum("record_count").alias("record_count"),
+        )
+    mean = F.when(F.col("record_count") > 0, F.col("_sum") / F.col("record_count"))
+    return per.select(
+        *spec.series,
+        "date",
+        "min_power",
+        "max_power",
+        round_half_up(mean, 4).alias("mean_power"),
+        F.col("record_count").cast("bigint").alias("record_count"),
+    )
 
 
 def overall_summary(cleaned: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:

@@ -15,6 +15,11 @@ class SeriesSpec:
     readings, ``measures`` are the values that get filled, and ``target`` is the
     measure that is capped, summarised and scored. ``lineage`` orders copies of
     one reading from oldest to newest ingest.
+
+    ``slices_per_day`` splits each series-day into that many equal time slices
+    for the per-series work (filling, capping, daily baselines). One slice per
+    day suits hourly or minute data; a sensor dense enough that one of its days
+    would overload a task gets more slices, and results do not change.
     """
 
     series: tuple[str, ...] = ("site_id", "turbine_id")
@@ -22,6 +27,7 @@ class SeriesSpec:
     measures: tuple[str, ...] = ("wind_speed", "wind_direction", "power_output")
     target: str = "power_output"
     lineage: tuple[str, ...] = ("_ingested_at", "_source_file", "_source_line")
+    slices_per_day: int = 1
 
     @property
     def key(self) -> tuple[str, ...]:

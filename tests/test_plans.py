@@ -57,3 +57,24 @@ def test_copies_collapse_before_the_shuffle(spark):
     assert deduped.count() == 2
     plan = deduped._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_a_dense_day_is_spread_over_many_tasks_when_sliced(spark):
+    import dataclasses
+
+    from helpers import readings
+    from pyspark.sql import functions as F
+
+    from galeforce.operators import cleaning as cl
+    from galeforce.spec import READINGS
+
+    # One turbine, one day, a reading every five seconds.
+    rows = [(i / 720, 1, 5.0, 90.0, None if i % 9 == 0 else float(i % 11)) for i in range(24 * 720)]
+    sliced = dataclasses.replace(READINGS, slices_per_day=48)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = cl.clean(readings(spark, rows), sliced, keep_bucket=True)
+        tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks >= 3

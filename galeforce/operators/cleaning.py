@@ -23,6 +23,8 @@ null-safe rewrite that would break the partitioning.
 
 from __future__ import annotations
 
+import dataclasses
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,6 +73,19 @@ def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     return out.withColumn(BUCKET, bucket_key(spec.series, F.col(DAY), F.col(SLICE)))
 
 
+def sliced_for(df: DataFrame, spec: SeriesSpec = READINGS, max_rows_per_bucket: int = 1_000_000) -> SeriesSpec:
+    """``spec`` with enough slices per day that no bucket exceeds ``max_rows_per_bucket`` rows.
+
+    One aggregate over the key columns finds the densest series-day (map-side
+    combined, so it is cheap and skew-safe); slices are equal in time, so a
+    burst inside a day can still make one slice denser than the average.
+    """
+    per_day = df.groupBy(*spec.series, utc_day(spec.time).alias("_d")).count()
+    densest = per_day.agg(F.max("count")).first()[0] or 0
+    needed = max(1, math.ceil(densest / max_rows_per_bucket))
+    return dataclasses.replace(spec, slices_per_day=max(spec.slices_per_day, needed))
+
+
 def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(BUCKET, DAY, SLICE)
 

@@ -107,13 +107,15 @@ def replace_groups(spark: SparkSession, table: str, rows: DataFrame, groups: Dat
 
 def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTables,
                     order: Sequence[str] | None = None, recompute: bool = False,
-                    stop_before_cleaned: bool = False, spec: SeriesSpec = READINGS) -> DataFrame:
+                    stop_before_cleaned: bool = False, spec: SeriesSpec = READINGS,
+                    max_rows_per_bucket: int = 1_000_000) -> DataFrame:
     """One run of the incremental job; returns ``table_name, row_count`` afterwards.
 
     ``batch`` holds raw readings with the columns ``order`` names, which decide
     (greatest wins) which copy of a key survives de-duplication.
     ``stop_before_cleaned`` ends the run with :class:`StoppedBeforeCleaned` just
-    before the final write, as a crash there would.
+    before the final write, as a crash there would. Days of sensors denser
+    than ``max_rows_per_bucket`` readings are cut into time slices.
     """
     configure(spark)
     shared_dir(spark)
@@ -123,6 +125,7 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
     if new.isEmpty():
         return _counts(spark, tables)
 
+    spec = cl.sliced_for(new, spec, max_rows_per_bucket)
     cleaned = cl.clean(new, spec, repair=True, order=order).checkpoint()
     dated = cleaned.withColumn(EVENT_DATE, F.to_date(F.col(spec.time)))
     daily_keys = [*spec.series, "date"]

@@ -44,3 +44,12 @@ def test_cleaning_and_daily_results_do_not_depend_on_slicing(spark, valid):
 def test_repair_with_null_instants_does_not_depend_on_slicing(spark, small_dir):
     raw = read_readings(spark, small_dir)
     _same(cl.clean(raw, SLICED, repair=True), cl.clean(raw, READINGS, repair=True))
+
+
+def test_slices_are_chosen_from_the_densest_day(spark):
+    from helpers import readings
+
+    rows = [(i / 60, 1, 1.0, 1.0, 1.0) for i in range(600)] + [(0, 2, 1.0, 1.0, 1.0)]
+    df = readings(spark, rows)
+    assert cl.sliced_for(df, READINGS, max_rows_per_bucket=1000).slices_per_day == 1
+    assert cl.sliced_for(df, READINGS, max_rows_per_bucket=100).slices_per_day == 6

@@ -255,6 +255,22 @@ SELECT site_id, CAST(timestamp AS DATE) AS date, CAST(count(*) AS BIGINT) AS rea
 FROM turbine_readings WHERE timestamp IS NOT NULL
 GROUP BY site_id, CAST(timestamp AS DATE)"""
 
+GOLD_REFRESH_SQL = f"""{_CLEANED}, {_DAILY}, {_OVERALL}, {_BASELINE}, {_SCORED}, {_ANOMALIES}, {_ANOMALY_SUMMARY}
+SELECT 'gold_daily_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM daily
+UNION ALL SELECT 'gold_overall_summary', CAST(count(*) AS BIGINT) FROM overall
+UNION ALL SELECT 'gold_anomalies', CAST(count(*) AS BIGINT) FROM anomalies
+UNION ALL SELECT 'gold_anomaly_summary', CAST(count(*) AS BIGINT) FROM anomaly_summary"""
+
+SILVER_WITH_LINEAGE_SQL = f"""{_CLEANED},
+survivors AS (SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY site_id, turbine_id, timestamp ORDER BY {_DEDUP_ORDER}) AS rn
+  FROM valid) WHERE rn = 1)
+SELECT c.site_id, c.turbine_id, c.timestamp, c.wind_speed, c.wind_direction, c.power_output,
+  s._ingested_at, s._source_file, s._source_line
+FROM cleaned c JOIN survivors s
+  ON c.site_id = s.site_id AND c.turbine_id = s.turbine_id AND c.timestamp = s.timestamp
+WHERE c.power_output IS NOT NULL"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 REFERENCE_SQL = {
     "dedup_readings": DEDUP_READINGS_SQL,
@@ -290,6 +306,8 @@ REFERENCE_SQL = {
     "table_scan": TABLE_SCAN_SQL,
     "table_overwrite": TABLE_SCAN_SQL,
     "silver_refresh": CLEAN_READINGS_SQL,
+    "gold_refresh": GOLD_REFRESH_SQL,
+    "silver_with_lineage": SILVER_WITH_LINEAGE_SQL,
     "extended_quarantine_by_rule": EXTENDED_QUARANTINE_BY_RULE_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
 }

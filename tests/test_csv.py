@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from galeforce.sources import csv
 
 HEADER = "timestamp,site_id,turbine_id,wind_speed,wind_direction,power_output"
@@ -105,3 +107,27 @@ def test_versions_pick_latest_or_first(spark):
     )
     assert csv.versions(df, "latest").count() == 2
     assert csv.versions(df, "first").count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_malformed_lines_of_landed_files_match_brute_force(spark, data_root, folder):
+    import duckdb
+
+    from galeforce.plans import jobs
+
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip("data set absent")
+    got = sorted((r["file_path"], r["line_no"]) for r in jobs.csv_malformed_lines(spark, data_dir).collect())
+    rows = duckdb.connect().execute(f"""
+        SELECT l.file_path, l.line_no, l.line FROM read_parquet('{data_dir}/landed_lines.parquet') l
+        JOIN (SELECT file_path, max(landed_at) AS landed_at FROM read_parquet('{data_dir}/landed_lines.parquet')
+              GROUP BY 1) v USING (file_path, landed_at)""").fetchall()
+    files: dict[str, dict[int, str]] = {}
+    for path, no, line in rows:
+        files.setdefault(path, {})[no] = line
+    want = []
+    for path, lines in files.items():
+        seq = [lines.get(i, "") for i in range(1, max(lines) + 1)]
+        want += [(path, n) for n in _brute_malformed(seq)]
+    assert got == sorted(want)

@@ -33,3 +33,14 @@ def test_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ODD_SUBSET)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+def test_quarantine_is_the_failing_rows_with_their_tags(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    got = jobs.quality_quarantine(spark, small_dir)
+    assert got.filter(F.col("_quarantined_at").isNull()).count() == 0
+    assert got.select("_quarantined_at").distinct().count() == 1
+    sql = f"SELECT * FROM ({REFERENCE_SQL['rule_tagging']}) WHERE len(_failed_rules) > 0"
+    problems = compare(got.drop("_quarantined_at").toPandas(), duck(small_dir).execute(sql).df())
+    assert not problems, problems

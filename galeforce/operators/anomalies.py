@@ -108,3 +108,24 @@ def anomaly_summary(anomalies: DataFrame, spec: SeriesSpec = READINGS) -> DataFr
         round_half_up(F.avg("deviation_mw"), 4).alias("avg_deviation_mw"),
         round_half_up(F.max(F.abs(F.col("z_score"))), 4).alias("max_abs_z_score"),
     )
+
+
+def stuck_meter_days(cleaned: DataFrame, spec: SeriesSpec = READINGS, wind: str = "wind_speed",
+                     calm_below: float = 1.0, output_above: float = 0.5) -> DataFrame:
+    """Per series and UTC day: readings that report output in calm air.
+
+    A reading with wind below ``calm_below`` m/s and power above
+    ``output_above`` MW points at a stuck power meter or anemometer. Only days
+    with at least one such reading appear, with their share of the day's
+    readings (4 places).
+    """
+    suspect = (F.col(wind) < calm_below) & (F.col(spec.target) > output_above)
+    return (
+        cleaned.groupBy(*spec.series, F.to_date(F.col(spec.time)).alias("date"))
+        .agg(
+            F.count_if(suspect).alias("suspect_readings"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .filter(F.col("suspect_readings") > 0)
+        .withColumn("suspect_share", round_half_up(F.col("suspect_readings") / F.col("readings"), 4))
+    )

@@ -28,6 +28,20 @@ def fleet_daily_power(daily: DataFrame) -> DataFrame:
     )
 
 
+def site_daily_power(daily: DataFrame, site: str = "site_id") -> DataFrame:
+    """Per site and date: the fleet trend figures of :func:`fleet_daily_power`, site by site."""
+    return (
+        daily.groupBy(site, "date")
+        .agg(
+            round_half_up(F.avg("mean_power"), 3).alias("avg_mean_power"),
+            round_half_up(F.min("min_power"), 3).alias("fleet_min_power"),
+            round_half_up(F.max("max_power"), 3).alias("fleet_max_power"),
+            F.sum("record_count").cast("bigint").alias("total_readings"),
+        )
+        .orderBy(site, "date")
+    )
+
+
 def quarantine_by_rule(quarantine: DataFrame) -> DataFrame:
     """Quarantined (row, rule) pairs per rule name, largest first."""
     return (

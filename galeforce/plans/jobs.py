@@ -280,3 +280,13 @@ def extended_quarantine_by_rule(spark: SparkSession, data_dir: str) -> DataFrame
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and reading day: readings ingested after the next daily run."""
     return sm.late_arrivals(_raw(spark, data_dir))
+
+
+def site_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet power trend per site and date."""
+    return rp.site_daily_power(daily_summary(spark, data_dir))
+
+
+def stuck_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbine-days with cleaned readings that report output in calm air."""
+    return an.stuck_meter_days(cleaned(spark, data_dir))

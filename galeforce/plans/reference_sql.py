@@ -271,6 +271,19 @@ FROM cleaned c JOIN survivors s
   ON c.site_id = s.site_id AND c.turbine_id = s.turbine_id AND c.timestamp = s.timestamp
 WHERE c.power_output IS NOT NULL"""
 
+SITE_DAILY_POWER_SQL = f"""{_CLEANED}, {_DAILY}
+SELECT site_id, date, {_r('avg(mean_power)', 3)} AS avg_mean_power, {_r('min(min_power)', 3)} AS fleet_min_power,
+  {_r('max(max_power)', 3)} AS fleet_max_power, CAST(sum(record_count) AS BIGINT) AS total_readings
+FROM daily GROUP BY site_id, date ORDER BY site_id, date"""
+
+STUCK_METER_DAYS_SQL = f"""{_CLEANED}
+SELECT site_id, turbine_id, CAST(timestamp AS DATE) AS date,
+  CAST(count(*) FILTER (WHERE wind_speed < 1.0 AND power_output > 0.5) AS BIGINT) AS suspect_readings,
+  CAST(count(*) AS BIGINT) AS readings,
+  {_r("count(*) FILTER (WHERE wind_speed < 1.0 AND power_output > 0.5) / count(*)", 4)} AS suspect_share
+FROM cleaned GROUP BY site_id, turbine_id, CAST(timestamp AS DATE)
+HAVING count(*) FILTER (WHERE wind_speed < 1.0 AND power_output > 0.5) > 0"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 REFERENCE_SQL = {
     "dedup_readings": DEDUP_READINGS_SQL,
@@ -310,4 +323,6 @@ REFERENCE_SQL = {
     "silver_with_lineage": SILVER_WITH_LINEAGE_SQL,
     "extended_quarantine_by_rule": EXTENDED_QUARANTINE_BY_RULE_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "site_daily_power": SITE_DAILY_POWER_SQL,
+    "stuck_meter_days": STUCK_METER_DAYS_SQL,
 }

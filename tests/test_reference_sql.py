@@ -9,7 +9,7 @@ from galeforce.plans import jobs
 from galeforce.plans.reference_sql import REFERENCE_SQL
 
 ORDERED = {"fleet_daily_power", "power_by_turbine", "anomaly_hotspots", "top_anomalies", "ordered_preview",
-           "quarantine_by_rule"}
+           "quarantine_by_rule", "site_daily_power"}
 
 JOB_OF = {"table_scan": jobs.table_scan, "table_overwrite": jobs.table_overwrite}
 

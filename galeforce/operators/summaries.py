@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeforce.functions import round_half_up
-from galeforce.operators.cleaning import BUCKET, DAY, with_bucket
+from galeforce.operators.cleaning import BUCKET, DAY, dedup_latest, with_bucket
 from galeforce.spec import READINGS, SeriesSpec
 
 
@@ -142,3 +142,29 @@ def late_arrivals(raw: DataFrame, spec: SeriesSpec = READINGS, grace_days: int =
             round_half_up(F.max(delay_hours), 2).alias("max_delay_hours"),
         )
     )
+
+
+def ingest_duplicates(raw: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
+    """Per source file: rows, lines ingested more than once, and rows superseded by later copies.
+
+    ``superseded_rows`` counts the file's rows that de-duplication drops (the
+    key's surviving copy comes from a later ingest or file, or is another copy
+    of the same line). All three parts are grouped aggregates joined on the
+    small per-file results.
+    """
+    src, line = spec.lineage[1], spec.lineage[2]
+    per_file = raw.groupBy(src).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = (
+        raw.groupBy(src, line).count().filter(F.col("count") > 1)
+        .groupBy(src).agg(F.count(F.lit(1)).alias("repeated_lines"))
+    )
+    kept = dedup_latest(raw, spec).groupBy(src).agg(F.count(F.lit(1)).alias("_kept"))
+    return (
+        per_file.join(repeated, src, "left").join(kept, src, "left")
+        .select(
+            src,
+            "rows",
+            F.coalesce(F.col("repeated_lines"), F.lit(0)).cast("bigint").alias("repeated_lines"),
+            (F.col("rows") - F.coalesce(F.col("_kept"), F.lit(0))).cast("bigint").alias("superseded_rows"),
+        )
+    )

@@ -290,3 +290,8 @@ def site_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days with cleaned readings that report output in calm air."""
     return an.stuck_meter_days(cleaned(spark, data_dir))
+
+
+def ingest_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file of the raw readings: repeats and rows superseded by later copies."""
+    return sm.ingest_duplicates(_raw(spark, data_dir))

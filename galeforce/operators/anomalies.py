@@ -1,7 +1,9 @@
 """Daily z-scores of the target measure and the anomalies they flag.
 
 The daily baseline is a whole-partition window over the (series, day) bucket:
-no join back, and when the input is still bucket-partitioned, no shuffle.
+no join back, and when the input is still bucket-partitioned, no shuffle. When
+a sensor's days are cut into time slices, slice moments are merged per day on
+the small per-slice table and joined back on the bucket key instead.
 """
 
 from __future__ import annotations

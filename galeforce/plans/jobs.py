@@ -22,7 +22,7 @@ from galeforce.plans.layers import LayerTables
 from galeforce.session import configure
 from galeforce.sources import csv, tables
 from galeforce.sources.tables import read_input, read_readings
-from galeforce.spec import LINEAGE_COLUMNS, RAW_COLUMNS, READINGS
+from galeforce.spec import LINEAGE_COLUMNS, RAW_COLUMNS, READINGS, SeriesSpec
 
 DEFAULT_SET = "default"
 
@@ -45,13 +45,25 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.valid_rows(raw, default_rules_of(spark, data_dir))
 
 
-def _deduped_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.dedup_latest(_valid(spark, data_dir)).select(*READINGS.reading_columns)
+def _deduped_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesSpec]:
+    valid = _valid(spark, data_dir)
+    return cl.dedup_latest(valid).select(*READINGS.reading_columns), cl.sliced_for(valid)
+
+
+def cleaned_with_spec(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> tuple[DataFrame, SeriesSpec]:
+    """Validated readings, de-duplicated, imputed and capped, with the series layout used.
+
+    The number of time slices per day is chosen from the densest series-day,
+    and every later per-day step must use the same layout.
+    """
+    valid = _valid(spark, data_dir)
+    spec = cl.sliced_for(valid)
+    return cl.clean(valid, spec, keep_bucket=keep_bucket), spec
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
     """Validated readings, de-duplicated, imputed and capped."""
-    return cl.clean(_valid(spark, data_dir), keep_bucket=keep_bucket)
+    return cleaned_with_spec(spark, data_dir, keep_bucket)[0]
 
 
 # --- cleaning -----------------------------------------------------------------
@@ -61,23 +73,23 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.forward_fill(_deduped_valid(spark, data_dir))
+    return cl.forward_fill(*_deduped_valid(spark, data_dir))
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.backward_fill(_deduped_valid(spark, data_dir))
+    return cl.backward_fill(*_deduped_valid(spark, data_dir))
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.impute_missing(_deduped_valid(spark, data_dir))
+    return cl.impute_missing(*_deduped_valid(spark, data_dir))
 
 
 def series_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.attach_series_baseline(_deduped_valid(spark, data_dir), impute=True)
+    return cl.attach_series_baseline(*_deduped_valid(spark, data_dir), impute=True)
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.cap_outliers(_deduped_valid(spark, data_dir), impute=True)
+    return cl.cap_outliers(*_deduped_valid(spark, data_dir), impute=True)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +97,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.clean(_raw(spark, data_dir), repair=True)
+    raw = _raw(spark, data_dir)
+    return cl.clean(raw, cl.sliced_for(raw), repair=True)
 
 
 # --- quality ------------------------------------------------------------------
@@ -141,7 +154,7 @@ def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- summaries and reports ----------------------------------------------------
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.daily_summary(cleaned(spark, data_dir, keep_bucket=True))
+    return sm.daily_summary(*cleaned_with_spec(spark, data_dir, keep_bucket=True))
 
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,17 +178,17 @@ def power_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    based = an.attach_daily_baseline(cleaned(spark, data_dir, keep_bucket=True))
+    based = an.attach_daily_baseline(*cleaned_with_spec(spark, data_dir, keep_bucket=True))
     return cl.drop_bucket(based)
 
 
 def daily_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = an.daily_zscore(cleaned(spark, data_dir, keep_bucket=True))
+    scored = an.daily_zscore(*cleaned_with_spec(spark, data_dir, keep_bucket=True))
     return scored.select(*READINGS.series, READINGS.time, "date", READINGS.target, "z_score")
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.detect_anomalies(cleaned(spark, data_dir, keep_bucket=True))
+    return an.detect_anomalies(*cleaned_with_spec(spark, data_dir, keep_bucket=True))
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,29 +256,34 @@ def _layer_tables(spark: SparkSession) -> LayerTables:
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver_quarantine and silver_cleaned_readings; return the cleaned table."""
     layer = _layer_tables(_start(spark))
-    result = layers.silver_refresh(_raw(spark, data_dir), default_rules_of(spark, data_dir), layer)
+    raw = _raw(spark, data_dir)
+    result = layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer, spec=cl.sliced_for(raw))
     return result.cleaned
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, then the four gold tables; returns their row counts."""
     layer = _layer_tables(_start(spark))
-    layers.silver_refresh(_raw(spark, data_dir), default_rules_of(spark, data_dir), layer)
-    return layers.gold_refresh(spark, layer)
+    raw = _raw(spark, data_dir)
+    spec = cl.sliced_for(raw)
+    layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer, spec=spec)
+    return layers.gold_refresh(spark, layer, spec)
 
 
 def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declarative silver: lineage kept in both tables, rows without power dropped."""
     layer = _layer_tables(_start(spark))
+    raw = _raw(spark, data_dir)
     result = layers.silver_refresh(
-        _raw(spark, data_dir), default_rules_of(spark, data_dir), layer,
-        keep_lineage=True, expectations=[layers.POWER_PRESENT],
+        raw, default_rules_of(spark, data_dir), layer,
+        keep_lineage=True, expectations=[layers.POWER_PRESENT], spec=cl.sliced_for(raw),
     )
     return result.cleaned.select(*READINGS.reading_columns, *LINEAGE_COLUMNS)
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.run_audit(_raw(spark, data_dir), default_rules_of(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    return audit.run_audit(raw, default_rules_of(spark, data_dir), cl.sliced_for(raw))
 
 
 # --- further reports ------------------------------------------------------------

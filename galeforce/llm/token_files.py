@@ -2,7 +2,8 @@
 
 Documents go to files in ascending doc_id order. Each file is an Arrow stream
 with a footer: two fixed-size-list columns, the ids and the mask that tells ids
-from the padding of the file's last sequence. All record batches but the last
+from the padding of the file's last sequence. Ids take two bytes where the
+vocabulary allows it. All record batches but the last
 have the same number of sequences, so a token's place follows from its number.
 """
 
@@ -38,7 +39,7 @@ def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def as_sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
     """Ids as rows of ``length``, the last one padded with zeros under its mask."""
     rows = -(-len(ids) // length)
-    padded = np.zeros(rows * length, np.uint32)
+    padded = np.zeros(rows * length, ids.dtype)
     padded[:len(ids)] = ids
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length)
              for x in (padded, np.arange(rows * length) < len(ids))]
@@ -61,12 +62,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end: int, folder: str, le
         name = f"{folder.rstrip('/')}/tokens-{shard:06d}-{uuid.uuid4().hex}.arrow"
         system, path = file_system(name)
         system.create_dir(path.rpartition("/")[0], recursive=True)
-        block, position, held = length * BATCH_ROWS, 0, np.zeros(0, np.uint32)
+        width = np.uint16 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        block, position, held = length * BATCH_ROWS, 0, np.zeros(0, width)
         schema = as_sequences(held, length).schema
         with system.open_output_stream(path) as out, pa.ipc.new_file(out, schema) as writer:
             for batch, text in text_slices(batches, SLICE_BYTES):
                 ids, offsets = encoder(tokenizer).encode(text, end)
-                held = np.concatenate((held, ids))
+                held = np.concatenate((held, ids.astype(width)))
                 full = len(held) // block * block
                 for at in range(0, full, block):
                     writer.write_batch(as_sequences(held[at:at + block], length))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from galeforce.llm.common import offsets_of
+from galeforce.llm.common import offsets_of, string_hashes
 
-#: Words whose ids a worker remembers; at about 200 bytes each.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers, at about 40 bytes each.
+REMEMBERED = 2_000_000
 #: A space that follows other white space: the two may share a token.
 SPACE_RUN = r"[\s\x0b\x{85}\p{Z}] "
 
@@ -24,51 +24,63 @@ class Encoder:
     A byte-pair tokenizer never joins a character with a white-space character
     that follows it, so the ids of a text are those of its space-led words one
     after the other. Texts with a space after other white space are encoded
-    whole.
+    whole. Known words are found by a 64-bit hash.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
-    def ids_of(self, strings: list[str]) -> list[bytes]:
-        """The ids of each string as little-endian 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = [x for x in strings if x not in known]
-        for text, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[text] = array("I", encoded.ids).tobytes()
-        return [known[x] for x in strings]
+    def forget(self) -> None:
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, np.uint32)
+
+    def add(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode strings into the pool; returns where the ids of each start, and how many they are."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts = len(self.pool) + offsets_of(sizes)[:-1]
+        self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))))
+        return starts, sizes
+
+    def find(self, words: pa.Array, lead: str) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the pool of distinct words, each with ``lead`` before it."""
+        keys = string_hashes(words) + np.uint64(len(lead))
+        at = np.searchsorted(self.hashes, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == keys[inside]
+        starts, sizes = self.add([lead + x for x in words.filter(pa.array(~known)).to_pylist()])
+        hashes = np.concatenate((self.hashes, keys[~known]))
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.starts = np.concatenate((self.starts, starts))[order]
+        self.sizes = np.concatenate((self.sizes, sizes))[order]
+        at = np.searchsorted(self.hashes, keys)
+        return self.starts[at], self.sizes[at]
 
     def encode(self, text: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, ``end`` after each, with the texts' offsets."""
-        runs = pc.match_substring_regex(text, SPACE_RUN).to_numpy(zero_copy_only=False)
-        words = pc.split_pattern(pc.if_else(pa.array(runs), "", text), " ")
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        starts = offsets_of(counts)
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        runs = pc.match_substring_regex(text, SPACE_RUN)
+        words = pc.split_pattern(pc.if_else(runs, "", text), " ")
+        row_at = offsets_of(pc.list_value_length(words).to_numpy(zero_copy_only=False))
         flat = words.flatten()
-        led = flat.dictionary_encode()
-        parts = self.ids_of([" " + x for x in led.dictionary.to_pylist()])
-        codes = led.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        codes[starts[:-1]] = len(parts) + np.arange(len(text))  # the first word of a text has no space
-        firsts = flat.take(pa.array(starts[:-1])).to_pylist()
-        parts += self.ids_of(firsts)
-        for row in np.flatnonzero(runs):
-            ids = self.tokenizer.encode(text[row].as_py(), add_special_tokens=False).ids
-            parts[codes[starts[row]]] = array("I", ids).tobytes()
-        for row in range(len(text)):  # the end id goes with the last word
-            at = starts[row + 1] - 1
-            parts.append(parts[codes[at]] + array("I", [end]).tobytes())
-            codes[at] = len(parts) - 1
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        pool, pool_at = np.frombuffer(b"".join(parts), np.uint32), offsets_of(sizes)
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(pool_at[codes] - (ends - lengths), lengths)
-        totals = np.concatenate(([0], ends))[starts]
-        return pool[index], totals
+        led, first = flat.dictionary_encode(), flat.take(pa.array(row_at[:-1])).dictionary_encode()
+        places = []
+        for found, lead in ((led, " "), (first, "")):
+            codes = found.indices.to_numpy(zero_copy_only=False)
+            places.append([x[codes] for x in self.find(found.dictionary, lead)])
+        (starts, sizes), firsts = places
+        starts[row_at[:-1]], sizes[row_at[:-1]] = firsts  # no space leads a text's first word
+        whole = row_at[:-1][runs.to_numpy(zero_copy_only=False)]
+        starts[whole], sizes[whole] = self.add(text.filter(runs).to_pylist())
+        ends = offsets_of(sizes)
+        ids = self.pool[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        totals = ends[row_at]
+        return np.insert(ids, totals[1:], end), totals + np.arange(len(totals))
 
 
 @lru_cache(maxsize=2)

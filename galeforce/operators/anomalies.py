@@ -23,7 +23,8 @@ def _day_moments(b: DataFrame, spec: SeriesSpec) -> DataFrame:
     and merged per series-day on the small per-slice table.
     """
     x = F.col(spec.target)
-    per = b.groupBy(BUCKET).agg(F.count(x).alias("_n"), F.avg(x).alias("_mu"), F.var_pop(x).alias("_v"))
+    per = b.groupBy(BUCKET).agg(F.count(x).alias("_n"), F.avg(x).alias("_mu"), F.var_pop(x).alias("_v"),
+                                F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     per = per.select("*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY)])
     day = Window.partitionBy(*spec.series, DAY)
     n = F.col("_n").cast("double")
@@ -31,10 +32,13 @@ def _day_moments(b: DataFrame, spec: SeriesSpec) -> DataFrame:
     mean = F.when(total > 0, F.sum(F.coalesce(n * F.col("_mu"), F.lit(0.0))).over(day) / total)
     step = per.withColumn("_total", total).withColumn("_mean", mean)
     m2 = F.sum(F.coalesce(n * F.col("_v") + n * (F.col("_mu") - F.col("_mean")) ** 2, F.lit(0.0))).over(day)
+    lowest, highest = F.min("_lo").over(day), F.max("_hi").over(day)
+    constant = lowest == highest  # merged means carry rounding noise; a constant day has none
     return step.select(
         BUCKET,
-        F.col("_mean").alias("_day_mean"),
-        F.when(F.col("_total") > 1, F.sqrt(m2 / (F.col("_total") - 1))).alias("_day_std"),
+        F.when(constant, lowest).otherwise(F.col("_mean")).alias("_day_mean"),
+        F.when(F.col("_total") > 1, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(m2 / (F.col("_total") - 1))))
+        .alias("_day_std"),
     )
 
 
@@ -53,7 +57,9 @@ def attach_daily_baseline(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFra
         keyed = keyed & F.col(c).isNotNull()
     if spec.slices_per_day <= 1:
         day = Window.partitionBy(BUCKET)
-        mean, std = F.avg(x).over(day), F.stddev_samp(x).over(day)
+        lowest, constant = F.min(x).over(day), F.min(x).over(day) == F.max(x).over(day)
+        mean = F.when(constant, lowest).otherwise(F.avg(x).over(day))
+        std = F.when(constant & (F.count(x).over(day) > 1), F.lit(0.0)).otherwise(F.stddev_samp(x).over(day))
         based = b
     else:
         based = b.join(_day_moments(b, spec), BUCKET, "left")

@@ -23,8 +23,6 @@ null-safe rewrite that would break the partitioning.
 
 from __future__ import annotations
 
-import dataclasses
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,19 +71,6 @@ def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     return out.withColumn(BUCKET, bucket_key(spec.series, F.col(DAY), F.col(SLICE)))
 
 
-def sliced_for(df: DataFrame, spec: SeriesSpec = READINGS, max_rows_per_bucket: int = 1_000_000) -> SeriesSpec:
-    """``spec`` with enough slices per day that no bucket exceeds ``max_rows_per_bucket`` rows.
-
-    One aggregate over the key columns finds the densest series-day (map-side
-    combined, so it is cheap and skew-safe); slices are equal in time, so a
-    burst inside a day can still make one slice denser than the average.
-    """
-    per_day = df.groupBy(*spec.series, utc_day(spec.time).alias("_d")).count()
-    densest = per_day.agg(F.max("count")).first()[0] or 0
-    needed = max(1, math.ceil(densest / max_rows_per_bucket))
-    return dataclasses.replace(spec, slices_per_day=max(spec.slices_per_day, needed))
-
-
 def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(BUCKET, DAY, SLICE)
 
@@ -142,11 +127,16 @@ def _merged_moments(days: DataFrame, spec: SeriesSpec, lead_value) -> DataFrame:
         F.coalesce(n * F.col("_v") + n * (F.col("_mu") - F.col("_mean")) ** 2, F.lit(0.0))
         + F.col("_ln") * (F.col("_lv") - F.coalesce(F.col("_mean"), F.lit(0.0))) ** 2
     ).over(whole)
-    masked = _null_in(spec.series)
+    led = F.when(F.col("_ln") > 0, lead_value)
+    lowest, highest = F.min(F.least("_lo", led)).over(whole), F.max(F.greatest("_hi", led)).over(whole)
+    keyed = ~_null_in(spec.series)
+    constant = lowest == highest  # merged means carry rounding noise; a constant series has none
+    mean = F.when(constant, lowest).otherwise(F.col("_mean"))
+    std = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(m2 / (F.col("_total") - 1)))
     return step.withColumns(
         {
-            SERIES_MEAN: F.when(~masked & (F.col("_total") > 0), F.col("_mean")),
-            SERIES_STD: F.when(~masked & (F.col("_total") > 1), F.sqrt(m2 / (F.col("_total") - 1))),
+            SERIES_MEAN: F.when(keyed & (F.col("_total") > 0), mean),
+            SERIES_STD: F.when(keyed & (F.col("_total") > 1), std),
         }
     )
 
@@ -205,6 +195,7 @@ def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[s
     if moments:
         x = loc[spec.target]
         aggs += [F.count(x).alias("_n"), F.avg(x).alias("_mu"), F.var_pop(x).alias("_v"),
+                 F.min(x).alias("_lo"), F.max(x).alias("_hi"),
                  F.count_if(x.isNull()).alias("_lead")]
     if others:
         aggs.append(F.count(F.struct(*others)).alias("_rows"))

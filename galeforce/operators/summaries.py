@@ -147,24 +147,14 @@ def late_arrivals(raw: DataFrame, spec: SeriesSpec = READINGS, grace_days: int =
 def ingest_duplicates(raw: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Per source file: rows, lines ingested more than once, and rows superseded by later copies.
 
-    ``superseded_rows`` counts the file's rows that de-duplication drops (the
-    key's surviving copy comes from a later ingest or file, or is another copy
-    of the same line). All three parts are grouped aggregates joined on the
-    small per-file results.
+    ``superseded_rows`` counts the file's rows that de-duplication drops for
+    another reading of the same key: a later ingest or a correction. Exact repeats
+    of a row, equal in instant of ingest, file and line, count once.
     """
-    src, line = spec.lineage[1], spec.lineage[2]
-    per_file = raw.groupBy(src).agg(F.count(F.lit(1)).alias("rows"))
-    repeated = (
-        raw.groupBy(src, line).count().filter(F.col("count") > 1)
-        .groupBy(src).agg(F.count(F.lit(1)).alias("repeated_lines"))
-    )
+    ingested, src, line = spec.lineage
+    lines = raw.groupBy(src, line).agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(ingested).alias("_ingests"))
+    per_file = lines.groupBy(src).agg(
+        F.sum("_n").alias("rows"), F.count_if(F.col("_n") > 1).alias("repeated_lines"), F.sum("_ingests").alias("_own"))
     kept = dedup_latest(raw, spec).groupBy(src).agg(F.count(F.lit(1)).alias("_kept"))
-    return (
-        per_file.join(repeated, src, "left").join(kept, src, "left")
-        .select(
-            src,
-            "rows",
-            F.coalesce(F.col("repeated_lines"), F.lit(0)).cast("bigint").alias("repeated_lines"),
-            (F.col("rows") - F.coalesce(F.col("_kept"), F.lit(0))).cast("bigint").alias("superseded_rows"),
-        )
-    )
+    superseded = F.col("_own") - F.coalesce(F.col("_kept"), F.lit(0))
+    return per_file.join(kept, src, "left").select(src, "rows", "repeated_lines", superseded.alias("superseded_rows"))

@@ -31,7 +31,7 @@ from galeforce.operators import cleaning as cl
 from galeforce.operators import summaries as sm
 from galeforce.plans.layers import table_counts
 from galeforce.session import configure, shared_dir
-from galeforce.sources.tables import new_records, upsert_table
+from galeforce.sources.tables import by_partition, new_records, upsert_table
 from galeforce.spec import READINGS, SeriesSpec
 
 EVENT_DATE = "event_date"
@@ -98,7 +98,7 @@ def replace_groups(spark: SparkSession, table: str, rows: DataFrame, groups: Dat
     content = kept.unionByName(rows.select(*columns)).select(*columns)
     filled = {r[0] for r in content.select(partition_col).distinct().collect()}
     if content.limit(1).count() > 0:
-        content.write.insertInto(table, overwrite=True)
+        by_partition(content, partition_col).write.insertInto(table, overwrite=True)
     for value in touched_parts:
         if value is not None and value not in filled:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{value}')")
@@ -107,15 +107,13 @@ def replace_groups(spark: SparkSession, table: str, rows: DataFrame, groups: Dat
 
 def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTables,
                     order: Sequence[str] | None = None, recompute: bool = False,
-                    stop_before_cleaned: bool = False, spec: SeriesSpec = READINGS,
-                    max_rows_per_bucket: int = 1_000_000) -> DataFrame:
+                    stop_before_cleaned: bool = False, spec: SeriesSpec = READINGS) -> DataFrame:
     """One run of the incremental job; returns ``table_name, row_count`` afterwards.
 
     ``batch`` holds raw readings with the columns ``order`` names, which decide
     (greatest wins) which copy of a key survives de-duplication.
     ``stop_before_cleaned`` ends the run with :class:`StoppedBeforeCleaned` just
-    before the final write, as a crash there would. Days of sensors denser
-    than ``max_rows_per_bucket`` readings are cut into time slices.
+    before the final write, as a crash there would.
     """
     configure(spark)
     shared_dir(spark)
@@ -125,7 +123,6 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
     if new.isEmpty():
         return _counts(spark, tables)
 
-    spec = cl.sliced_for(new, spec, max_rows_per_bucket)
     cleaned = cl.clean(new, spec, repair=True, order=order).checkpoint()
     dated = cleaned.withColumn(EVENT_DATE, F.to_date(F.col(spec.time)))
     daily_keys = [*spec.series, "date"]
@@ -143,8 +140,8 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
         replace_groups(spark, tables.daily, daily, daily_groups, daily_keys, "date")
         replace_groups(spark, tables.anomalies, flagged, groups, [*spec.series, EVENT_DATE], EVENT_DATE)
     else:
-        upsert_table(sm.daily_summary(cleaned, spec), tables.daily, daily_keys, "date")
-        upsert_table(an.detect_anomalies(cleaned, spec), tables.anomalies, keys, EVENT_DATE,
+        upsert_table(sm.daily_summary(cleaned, spec).checkpoint(), tables.daily, daily_keys, "date")
+        upsert_table(an.detect_anomalies(cleaned, spec).checkpoint(), tables.anomalies, keys, EVENT_DATE,
                      F.to_date(F.col(spec.time)))
 
     if stop_before_cleaned:

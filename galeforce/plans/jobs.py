@@ -47,18 +47,16 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deduped_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesSpec]:
     valid = _valid(spark, data_dir)
-    return cl.dedup_latest(valid).select(*READINGS.reading_columns), cl.sliced_for(valid)
+    return cl.dedup_latest(valid).select(*READINGS.reading_columns), READINGS
 
 
 def cleaned_with_spec(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> tuple[DataFrame, SeriesSpec]:
     """Validated readings, de-duplicated, imputed and capped, with the series layout used.
 
-    The number of time slices per day is chosen from the densest series-day,
-    and every later per-day step must use the same layout.
+    Every later per-day step must use the same layout.
     """
     valid = _valid(spark, data_dir)
-    spec = cl.sliced_for(valid)
-    return cl.clean(valid, spec, keep_bucket=keep_bucket), spec
+    return cl.clean(valid, keep_bucket=keep_bucket), READINGS
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
@@ -98,7 +96,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return cl.clean(raw, cl.sliced_for(raw), repair=True)
+    return cl.clean(raw, repair=True)
 
 
 # --- quality ------------------------------------------------------------------
@@ -257,7 +255,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver_quarantine and silver_cleaned_readings; return the cleaned table."""
     layer = _layer_tables(_start(spark))
     raw = _raw(spark, data_dir)
-    result = layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer, spec=cl.sliced_for(raw))
+    result = layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer)
     return result.cleaned
 
 
@@ -265,9 +263,8 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, then the four gold tables; returns their row counts."""
     layer = _layer_tables(_start(spark))
     raw = _raw(spark, data_dir)
-    spec = cl.sliced_for(raw)
-    layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer, spec=spec)
-    return layers.gold_refresh(spark, layer, spec)
+    layers.silver_refresh(raw, default_rules_of(spark, data_dir), layer)
+    return layers.gold_refresh(spark, layer)
 
 
 def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,14 +273,14 @@ def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     result = layers.silver_refresh(
         raw, default_rules_of(spark, data_dir), layer,
-        keep_lineage=True, expectations=[layers.POWER_PRESENT], spec=cl.sliced_for(raw),
+        keep_lineage=True, expectations=[layers.POWER_PRESENT],
     )
     return result.cleaned.select(*READINGS.reading_columns, *LINEAGE_COLUMNS)
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return audit.run_audit(raw, default_rules_of(spark, data_dir), cl.sliced_for(raw))
+    return audit.run_audit(raw, default_rules_of(spark, data_dir))
 
 
 # --- further reports ------------------------------------------------------------

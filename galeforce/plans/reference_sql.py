@@ -289,9 +289,10 @@ WITH kept AS (SELECT _source_file, count(*) AS k FROM ({DEDUP_READINGS_SQL}) GRO
 repeated AS (SELECT _source_file, count(*) AS r FROM (
   SELECT _source_file, _source_line FROM turbine_readings GROUP BY _source_file, _source_line HAVING count(*) > 1)
   GROUP BY _source_file),
-per_file AS (SELECT _source_file, count(*) AS n FROM turbine_readings GROUP BY _source_file)
+per_file AS (SELECT _source_file, count(*) AS n, count(DISTINCT (_ingested_at, _source_line)) AS own
+  FROM turbine_readings GROUP BY _source_file)
 SELECT p._source_file, CAST(p.n AS BIGINT) AS rows, CAST(COALESCE(r.r, 0) AS BIGINT) AS repeated_lines,
-  CAST(p.n - COALESCE(k.k, 0) AS BIGINT) AS superseded_rows
+  CAST(p.own - COALESCE(k.k, 0) AS BIGINT) AS superseded_rows
 FROM per_file p LEFT JOIN repeated r USING (_source_file) LEFT JOIN kept k USING (_source_file)"""
 
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.

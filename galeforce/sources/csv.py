@@ -25,8 +25,6 @@ CSV_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
-# Splits on commas that are outside double quotes.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INSTANT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -95,7 +93,7 @@ def versions(landed: DataFrame, which: str = "latest") -> DataFrame:
 
 def _body(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
@@ -119,11 +117,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     trailing carriage return is removed. It is malformed when it does not have
     exactly six fields, or a non-empty field fails its type: an instant written
     exactly ``yyyy-MM-dd HH:mm:ss``, a BIGINT, an INT, then three decimal
-    numbers or ``NaN``. Quotes around fields are removed first.
+    numbers or ``NaN``. Fields are taken apart by the CSV parser that reads the
+    files, so quotes mean here what they mean there.
     """
     body = _body(F.col("line"))
-    fields = F.transform(F.split(body, _FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, '"', ""))
-    f = [F.get(F.col("_f"), i) for i in range(6)]
+    texts = ", ".join(f"f{i} string" for i in range(6))
+    fields = F.from_csv(body, f"{texts}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    f = [F.coalesce(F.col(f"_f.f{i}"), F.lit("")) for i in range(6)]
 
     def bad(i: int, ok: Column) -> Column:
         return (f[i] != "") & ~ok
@@ -131,7 +131,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     instant_ok = f[0].rlike(_INSTANT) & F.try_to_timestamp(f[0], F.lit(CSV_TIMESTAMP_FORMAT)).isNotNull()
     site_ok = f[1].rlike(_INTEGER) & f[1].try_cast("bigint").isNotNull()
     turbine_ok = f[2].rlike(_INTEGER) & f[2].try_cast("int").isNotNull()
-    problems = (F.size("_f") != 6) | bad(0, instant_ok) | bad(1, site_ok) | bad(2, turbine_ok)
+    problems = F.col("_f.misfit").isNotNull() | body.endswith("\r") | bad(0, instant_ok) | bad(1, site_ok) | bad(2, turbine_ok)
     for i in (3, 4, 5):
         problems = problems | bad(i, f[i].rlike(_DECIMAL) | (f[i] == "NaN"))
     return (

@@ -45,20 +45,32 @@ def ensure_namespace(spark: SparkSession, table: str, location: str | None = Non
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
-def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite_table(df: DataFrame, table: str) -> DataFrame:
     """Replace the table's rows and schema; creates namespace and table on demand.
 
-    Running it again with the same rows leaves the same content.
+    The rows are written to a new table beside the old one, which is replaced
+    only when all of them are stored: if the write fails, the old table stays as
+    it was. Running it again with the same rows leaves the same content.
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     return spark.table(table)
 
 
+#: Files that one write adds to a partition at most.
+FILES_PER_PARTITION = 8
+
+
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Bring each partition's rows to a few tasks, so that a write makes few files."""
+    others = [c for c in df.columns if c != partition_col]
+    return df.repartition(partition_col, F.pmod(F.xxhash64(*others), F.lit(FILES_PER_PARTITION)))
+
+
 def _widen(spark: SparkSession, table: str, incoming: T.StructType) -> list[str]:
     """Add to ``table`` the columns of ``incoming`` it lacks; return its columns."""
     existing = spark.table(table).schema
@@ -108,6 +120,7 @@ def append_table(df: DataFrame, table: str, batch_tag: str | None = None) -> Non
         aligned.write.insertInto(table, overwrite=True)
     else:
         aligned.write.insertInto(table)
+    spark.catalog.refreshTable(table)
 
 
 def _keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -152,7 +165,7 @@ def upsert_table(
         raise ValueError(f"upsert into {table}: source repeats a key of {list(keys)}")
     ensure_namespace(spark, table)
     if not spark.catalog.tableExists(table):
-        source.write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+        by_partition(source, partition_col).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
         return spark.table(table)
     stored = spark.table(table)
     columns = stored.columns
@@ -166,7 +179,8 @@ def upsert_table(
         wanted = wanted | part.isNull()
     in_touched = stored.filter(wanted)
     kept = in_touched.join(source, _keys_equal(in_touched, source, keys), "left_anti")
-    kept.unionByName(source).select(*columns).write.insertInto(table, overwrite=True)
+    content = kept.unionByName(source).select(*columns)
+    by_partition(content, partition_col).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -11,9 +11,9 @@ from helpers import by_time, hour, readings
 from galeforce.operators import cleaning as cl
 
 
-def test_duplicate_rows_collapse_per_turbine_and_instant(spark):
-    df = readings(spark, [(0, 1, 10.0, 180.0, 3.0), (0, 1, 10.0, 180.0, 3.0), (0, 2, 10.0, 180.0, 3.0)])
-    assert cl.dedup_latest(df).count() == 2
+def test_copies_of_a_key_leave_one_row(spark):
+    df = readings(spark, [(5, 8, 4.0, 30.0, 1.5)] * 3 + [(6, 8, 4.0, 30.0, 1.5), (5, 12, 6.0, 31.0, 2.5)])
+    assert by_time(cl.dedup_latest(df), "turbine_id", "power_output") == [(8, 1.5), (8, 1.5), (12, 2.5)]
 
 
 def test_latest_ingest_wins_then_file_then_line(spark):
@@ -35,9 +35,10 @@ def test_null_keys_group_together(spark):
     assert cl.dedup_latest(df).count() == 2
 
 
-def test_edge_gaps_are_filled_from_the_only_value(spark):
-    df = readings(spark, [(0, 1, None, 180.0, None), (1, 1, 10.0, 180.0, 2.0), (2, 1, None, 180.0, None)])
-    assert by_time(cl.impute_missing(df), "wind_speed", "power_output") == [(10.0, 2.0)] * 3
+def test_leading_and_trailing_gaps_take_the_nearest_value(spark):
+    df = readings(spark, [(3, 6, None, 44.0, 1.0), (9, 6, 5.5, None, None), (70, 6, None, None, 8.0)])
+    assert by_time(cl.impute_missing(df), "wind_speed", "wind_direction", "power_output") == [
+        (5.5, 44.0, 1.0), (5.5, 44.0, 1.0), (5.5, 44.0, 8.0)]
 
 
 def test_inner_gap_takes_the_earlier_value(spark):
@@ -94,15 +95,11 @@ def test_fill_matches_brute_force_on_random_series(spark, how):
     assert got == want
 
 
-def test_cap_clamps_the_spike_to_mean_plus_three_deviations(spark):
-    df = readings(spark, [(h, 1, 10.0, 180.0, 3.0) for h in range(23)] + [(23, 1, 10.0, 180.0, 50.0)])
+def test_cap_limits_power_to_three_deviations(spark):
+    # sixteen readings with a mean of 5 and a deviation of 4
+    df = readings(spark, [(h, 5, 9.0, 45.0, 20.0 if h == 6 else 4.0) for h in range(16)])
     powers = [p for (p,) in by_time(cl.cap_outliers(df), "power_output")]
-    values = [3.0] * 23 + [50.0]
-    mean = sum(values) / 24
-    std = math.sqrt(sum((v - mean) ** 2 for v in values) / 23)
-    assert powers[:23] == [3.0] * 23
-    assert powers[23] == pytest.approx(mean + 3 * std)
-    assert round(powers[23], 4) == 33.7398
+    assert powers[6] == pytest.approx(17.0) and powers[:6] + powers[7:] == [4.0] * 15
 
 
 def test_cap_leaves_single_reading_and_null_power_alone(spark):

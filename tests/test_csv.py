@@ -57,6 +57,13 @@ def test_line_parser_agrees_with_the_file_reader(spark):
     assert by_lines == by_reader
 
 
+def _fields(body):
+    """Fields as a CSV reader takes them apart."""
+    import csv as plain
+
+    return next(plain.reader([body]))
+
+
 def _brute_malformed(lines):
     import datetime
     import re
@@ -66,7 +73,7 @@ def _brute_malformed(lines):
         body = line[:-1] if line.endswith("\r") else line
         if no == 1 or body == "":
             continue
-        fields = [f.replace('"', "") for f in re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', body)]
+        fields = _fields(body)
 
         def instant(f):
             if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", f):
@@ -131,3 +138,17 @@ def test_malformed_lines_of_landed_files_match_brute_force(spark, data_root, fol
         seq = [lines.get(i, "") for i in range(1, max(lines) + 1)]
         want += [(path, n) for n in _brute_malformed(seq)]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("line, listed", [
+    ('"2025-01-01 00:00:00,7,2,3,4,5', True),  # the quote swallows the line
+    ('2025-01-01 00:00:00,7,2,3,4,"5"', False),
+    ('2025-01-01 00:00:00,7,2,3,4,"5', False),  # read as 5 all the same
+    ("2025-01-01 00:00:00,7,2,3,4,5\r\r", True),
+    ("\r\r", True),
+    ("\r", False),
+    ("2025-01-01 00:00:00,7,2,3,4,5\r", False),
+])
+def test_malformed_line_cases(spark, line, listed):
+    df = spark.createDataFrame([("/a.csv", 2, line)], "file_path string, line_no int, line string")
+    assert (csv.malformed_lines(df).count() == 1) is listed

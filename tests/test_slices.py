@@ -46,10 +46,13 @@ def test_repair_with_null_instants_does_not_depend_on_slicing(spark, small_dir):
     _same(cl.clean(raw, SLICED, repair=True), cl.clean(raw, READINGS, repair=True))
 
 
-def test_slices_are_chosen_from_the_densest_day(spark):
+@pytest.mark.parametrize("slices", [1, 2, 5, 24])
+def test_constant_power_is_never_anomalous_or_capped(spark, slices):
     from helpers import readings
 
-    rows = [(i / 60, 1, 1.0, 1.0, 1.0) for i in range(600)] + [(0, 2, 1.0, 1.0, 1.0)]
+    spec = dataclasses.replace(READINGS, slices_per_day=slices)
+    rows = [(h / 7, t, 5.0, 5.0, 0.1 * t + 0.7) for t in range(1, 13) for h in range(500)]
     df = readings(spark, rows)
-    assert cl.sliced_for(df, READINGS, max_rows_per_bucket=1000).slices_per_day == 1
-    assert cl.sliced_for(df, READINGS, max_rows_per_bucket=100).slices_per_day == 6
+    assert an.detect_anomalies(df, spec).count() == 0
+    capped = cl.fill_bucketed(cl.with_bucket(df, spec), spec, "impute", n_std=3.0, flag_capped="_capped")
+    assert capped.filter("_capped").count() == 0

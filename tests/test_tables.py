@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from helpers import readings
+from helpers import hour, readings
 from pyspark.sql import functions as F
 
 from galeforce.sources import tables
@@ -40,12 +40,19 @@ def test_append_creates_then_widens(spark):
 
 def test_upsert_replaces_matching_keys_and_inserts_the_rest(spark):
     t = f"{tables.fresh_namespace(spark, 't')}.readings"
-    tables.upsert_table(_rows(spark, range(48), 1.0), t, KEYS, "event_date", day_of())
-    assert spark.table(t).count() == 48
-    tables.upsert_table(_rows(spark, range(24, 72), 2.0), t, KEYS, "event_date", day_of())
-    out = spark.table(t)
-    assert out.count() == 72
-    assert out.filter("power_output = 2.0").count() == 48
+    tables.upsert_table(_rows(spark, [3, 30, 31], 0.5), t, KEYS, "event_date", day_of())
+    tables.upsert_table(_rows(spark, [30, 55], 7.5), t, KEYS, "event_date", day_of())
+    powers = [r["power_output"] for r in spark.table(t).orderBy("timestamp").collect()]
+    assert powers == [0.5, 7.5, 0.5, 7.5]
+
+
+def test_upsert_writes_few_files_whatever_the_number_of_tasks(spark):
+    t = f"{tables.fresh_namespace(spark, 't')}.readings"
+    for power in (1.0, 2.0):
+        rows = _rows(spark, range(480), power).repartition(40)
+        tables.upsert_table(rows, t, KEYS, "event_date", day_of())
+        files = spark.table(t).select("event_date", F.input_file_name().alias("f")).distinct().groupBy("event_date").count()
+        assert files.count() == 20 and files.agg(F.max("count")).first()[0] <= tables.FILES_PER_PARTITION
 
 
 def test_upsert_never_matches_null_keys(spark):
@@ -66,11 +73,18 @@ def test_upsert_rejects_repeated_source_keys_and_leaves_target(spark):
 
 def test_new_records_are_those_with_unseen_keys(spark):
     t = f"{tables.fresh_namespace(spark, 't')}.readings"
-    stored = _rows(spark, range(72))
-    assert tables.new_records(stored, t, KEYS).count() == 72
-    tables.upsert_table(stored, t, KEYS, "event_date", day_of())
-    assert tables.new_records(stored, t, KEYS).count() == 0
-    assert tables.new_records(stored.unionByName(_rows(spark, [99])), t, KEYS).count() == 1
+    assert tables.new_records(_rows(spark, [8]), t, KEYS).count() == 1  # no table yet
+    tables.upsert_table(_rows(spark, [8, 33]), t, KEYS, "event_date", day_of())
+    found = tables.new_records(_rows(spark, [8, 9, 33, 90], 4.0), t, KEYS).orderBy("timestamp").collect()
+    assert [r["timestamp"] for r in found] == [hour(9), hour(90)]
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark):
+    t = f"{tables.fresh_namespace(spark, 't')}.r"
+    tables.overwrite_table(_rows(spark, range(7)), t)
+    with pytest.raises(Exception, match="broken on purpose"):
+        tables.overwrite_table(_rows(spark, range(3)).withColumn("x", F.raise_error(F.lit("broken on purpose"))), t)
+    assert spark.table(t).count() == 7
 
 
 def test_replayed_batch_replaces_its_own_partition(spark):

@@ -17,7 +17,7 @@ MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
 #: Bytes of text a Python worker receives and works on at once.
-ARROW_BATCH_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

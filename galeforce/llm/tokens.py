@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from galeforce.llm.common import offsets_of, string_hashes
 
 #: Words whose ids a worker remembers, at about 40 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 #: A space that follows other white space: the two may share a token.
 SPACE_RUN = r"[\s\x0b\x{85}\p{Z}] "
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -14,6 +15,8 @@ from galeforce.llm.common import offsets_of, string_hashes
 
 #: Words whose ids a worker remembers, at about 40 bytes each.
 REMEMBERED = 1_500_000
+#: Strings that the tokenizer gets at once; it takes about a kilobyte for each.
+ENCODED_AT_ONCE = 5000
 #: A space that follows other white space: the two may share a token.
 SPACE_RUN = r"[\s\x0b\x{85}\p{Z}] "
 
@@ -38,10 +41,15 @@ class Encoder:
 
     def add(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode strings into the pool; returns where the ids of each start, and how many they are."""
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes, ids = [np.zeros(0, np.int64)], [self.pool]
+        for at in range(0, len(strings), ENCODED_AT_ONCE):
+            part = self.tokenizer.encode_batch_fast(strings[at:at + ENCODED_AT_ONCE], add_special_tokens=False)
+            found = [x.ids for x in part]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        sizes = np.concatenate(sizes)
         starts = len(self.pool) + offsets_of(sizes)[:-1]
-        self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))))
+        self.pool = np.concatenate(ids)
         return starts, sizes
 
     def find(self, words: pa.Array, lead: str) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +91,8 @@ class Encoder:
         return np.insert(ids, totals[1:], end), totals + np.arange(len(totals))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """The process's encoder for a tokenizer file."""
+    """The process's encoder for a tokenizer file. Spark's tasks already use all cores."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)

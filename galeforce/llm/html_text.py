@@ -181,7 +181,8 @@ def host_wrappers(pages: DataFrame, sample: int = 6) -> DataFrame:
     """``host``, and the paths of its ``content`` and ``fixed`` texts, from ``sample`` pages of each host."""
     chosen = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     ids = pages.select("host", "page_id").withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= sample)
-    rows = pages.select("page_id", "html").where("page_id is not null").join(ids.drop("n"), "page_id")
+    ids = stored(ids.drop("n"), "sample-pages")  # of known size, so that Spark need not shuffle all pages
+    rows = pages.select("page_id", "html").where("page_id is not null").join(ids, "page_id")
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):

@@ -118,6 +118,31 @@ def anomaly_summary(anomalies: DataFrame, spec: SeriesSpec = READINGS) -> DataFr
     )
 
 
+def power_curve_deviation(readings: DataFrame, spec: SeriesSpec = READINGS, wind: str = "wind_speed",
+                          bins_per_unit: int = 2, threshold: float = 2.0) -> DataFrame:
+    """Readings whose power departs from the series' own wind-to-power curve.
+
+    The curve is the mean power in each wind bin (0.5 m/s wide by default) over
+    the whole history. A reading is listed when its rounded score against its bin
+    exceeds ``threshold``; a bin with constant power lists nothing. Bin statistics
+    are combined before the shuffle and joined back, so a calm season's one huge
+    bin can be split over tasks.
+    """
+    x = F.col(spec.target)
+    binned = readings.where(F.col(wind).isNotNull() & x.isNotNull()).withColumn(
+        "_bin", F.floor(F.col(wind) * bins_per_unit))
+    curve = binned.groupBy(*spec.series, "_bin").agg(
+        F.avg(x).alias("expected_power"), F.stddev_samp(x).alias("_std"), F.min(x).alias("_lo"), F.max(x).alias("_hi")
+    ).where("_lo < _hi").drop("_lo", "_hi")
+    off = x - F.col("expected_power")
+    return (
+        binned.join(curve, [*spec.series, "_bin"])
+        .select(spec.time, *spec.series, wind, spec.target, "expected_power", off.alias("deviation_mw"),
+                round_half_up(off / F.col("_std"), 4).alias("z_score"))
+        .where(F.abs("z_score") > threshold)
+    )
+
+
 def stuck_meter_days(cleaned: DataFrame, spec: SeriesSpec = READINGS, wind: str = "wind_speed",
                      calm_below: float = 1.0, output_above: float = 0.5) -> DataFrame:
     """Per series and UTC day: readings that report output in calm air.

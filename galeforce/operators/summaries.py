@@ -8,8 +8,9 @@ Counts are of non-null values, not of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeforce.functions import round_half_up
@@ -144,6 +145,24 @@ def late_arrivals(raw: DataFrame, spec: SeriesSpec = READINGS, grace_days: int =
     )
 
 
+def restated_days(earlier: DataFrame, current: DataFrame, spec: SeriesSpec = READINGS,
+                  tolerance: float = 1e-6) -> DataFrame:
+    """Series-days whose published daily figures differ between two daily summaries.
+
+    Figures differ when they are more than ``tolerance`` apart or only one of them
+    is NULL. Days that only one summary holds are left out.
+    """
+    def differs(c: str) -> Column:
+        before, after = F.col(f"a.{c}"), F.col(f"b.{c}")
+        return ~before.eqNullSafe(after) & F.coalesce(F.abs(before - after) > tolerance, F.lit(True))
+
+    changed = reduce(Column.__or__, [differs(c) for c in ("record_count", "min_power", "max_power", "mean_power")])
+    keys = [*spec.series, "date"]
+    return earlier.alias("a").join(current.alias("b"), keys).where(changed).select(
+        *keys, F.col("a.mean_power").alias("mean_before"), F.col("b.mean_power").alias("mean_after"),
+        F.col("a.record_count").alias("count_before"), F.col("b.record_count").alias("count_after"))
+
+
 def ingest_duplicates(raw: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Per source file: rows, lines ingested more than once, and rows superseded by later copies.
 

@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of input tables.
 
 Each function takes a session and the folder holding ``turbine_readings``,
-``quality_rules`` and ``landed_lines`` as Parquet, and returns a lazy
+``quality_rules``, ``landed_lines`` and ``turbine_register`` as Parquet, and returns a lazy
 DataFrame; nothing runs until the caller acts on it. They compose the
 operators the way the scheduled jobs and reports do, so each one is also an
 example of the intended use.
@@ -17,6 +17,7 @@ from galeforce.operators import cleaning as cl
 from galeforce.operators import quality as q
 from galeforce.operators import reports as rp
 from galeforce.operators import summaries as sm
+from galeforce.operators import uptime as up
 from galeforce.plans import audit, layers
 from galeforce.plans.layers import LayerTables
 from galeforce.session import configure
@@ -310,3 +311,31 @@ def stuck_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file of the raw readings: repeats and rows superseded by later copies."""
     return sm.ingest_duplicates(_raw(spark, data_dir))
+
+
+def turbine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's hours with a cleaned power value, silent days included."""
+    last_day = _valid(spark, data_dir).select(F.max(F.to_date(READINGS.time))).scalar()
+    return up.daily_availability(cleaned(spark, data_dir), last_day)
+
+
+def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's spans of hours without a valid reading (cleaning adds and moves none)."""
+    return up.outage_episodes(_valid(spark, data_dir))
+
+
+def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy and capacity factor against the rated power in force."""
+    return up.capacity_factors(cleaned(spark, data_dir), read_input(spark, data_dir, "turbine_register"))
+
+
+def power_curve_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings, as measured, that depart from their turbine's wind-to-power curve."""
+    return an.power_curve_deviation(cl.dedup_latest(_valid(spark, data_dir)))
+
+
+def rule_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that only the ``extended`` rule set would quarantine, per rule."""
+    raw = _raw(spark, data_dir).select(*RAW_COLUMNS, "_source_file", "_source_line")
+    extended = q.rules_of_set(read_input(spark, data_dir, "quality_rules"), "extended")
+    return q.rule_set_difference(raw, default_rules_of(spark, data_dir), extended)

@@ -1,7 +1,8 @@
 """Reference SQL for the jobs in :mod:`galeforce.plans.jobs`, written for DuckDB.
 
 Each constant states, independently of the Spark code, what one job returns,
-over views named ``turbine_readings``, ``quality_rules`` and ``landed_lines``
+over views named ``turbine_readings``, ``quality_rules``, ``landed_lines`` and
+``turbine_register``
 (session time zone UTC). The test suite runs both and compares the rows. The
 SQL uses whole-series window frames that are fine on one machine and small
 data but are exactly what the Spark jobs avoid at scale.
@@ -295,6 +296,53 @@ SELECT p._source_file, CAST(p.n AS BIGINT) AS rows, CAST(COALESCE(r.r, 0) AS BIG
   CAST(p.own - COALESCE(k.k, 0) AS BIGINT) AS superseded_rows
 FROM per_file p LEFT JOIN repeated r USING (_source_file) LEFT JOIN kept k USING (_source_file)"""
 
+TURBINE_AVAILABILITY_SQL = f"""{_CLEANED},
+present AS (
+  SELECT site_id, turbine_id, CAST(timestamp AS DATE) AS date,
+    count(DISTINCT date_trunc('hour', timestamp)) FILTER (WHERE power_output IS NOT NULL) AS hours
+  FROM cleaned GROUP BY ALL),
+days AS (
+  SELECT site_id, turbine_id, CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP),
+    CAST((SELECT max(date) FROM present) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM present GROUP BY site_id, turbine_id)
+SELECT site_id, turbine_id, date, CAST(COALESCE(hours, 0) AS BIGINT) AS hours_present,
+  CAST(COALESCE(hours, 0) AS DOUBLE) / 24 AS availability
+FROM days LEFT JOIN present USING (site_id, turbine_id, date)"""
+
+OUTAGE_EPISODES_SQL = f"""{_CLEANED},
+hours AS (SELECT DISTINCT site_id, turbine_id, date_trunc('hour', timestamp) AS h FROM cleaned),
+steps AS (SELECT *, lead(h) OVER (PARTITION BY site_id, turbine_id ORDER BY h) AS n FROM hours)
+SELECT site_id, turbine_id, h + INTERVAL 1 HOUR AS outage_start, n AS outage_end,
+  CAST(date_diff('hour', h, n) - 1 AS BIGINT) AS hours_missing
+FROM steps WHERE n > h + INTERVAL 1 HOUR"""
+
+CAPACITY_FACTORS_SQL = f"""{_CLEANED},
+hourly AS (
+  SELECT site_id, turbine_id, date_trunc('hour', timestamp) AS h, avg(power_output) AS mwh
+  FROM cleaned WHERE power_output IS NOT NULL GROUP BY ALL),
+rated AS (
+  SELECT y.*, (SELECT r.rated_power FROM turbine_register r
+    WHERE r.site_id = y.site_id AND r.turbine_id = y.turbine_id AND r.in_force_from <= y.h
+    ORDER BY r.in_force_from DESC, r.register_id DESC LIMIT 1) AS mw
+  FROM hourly y)
+SELECT site_id, turbine_id, CAST(date_trunc('month', h) AS DATE) AS month, CAST(count(*) AS BIGINT) AS hours_present,
+  sum(mwh) AS energy_mwh, sum(mwh) FILTER (WHERE mw > 0) / sum(mw) FILTER (WHERE mw > 0) AS capacity_factor
+FROM rated GROUP BY ALL"""
+
+POWER_CURVE_DEVIATION_SQL = f"""WITH {_VALID}, {_DEDUP_VALID},
+scored AS (
+  SELECT *, avg(power_output) OVER bin AS expected_power, stddev_samp(power_output) OVER bin AS s,
+    min(power_output) OVER bin < max(power_output) OVER bin AS varies
+  FROM deduped WHERE wind_speed IS NOT NULL AND power_output IS NOT NULL
+  WINDOW bin AS (PARTITION BY site_id, turbine_id, floor(wind_speed / 0.5)))
+SELECT timestamp, site_id, turbine_id, wind_speed, power_output, expected_power,
+  power_output - expected_power AS deviation_mw, {_r('(power_output - expected_power) / s', 4)} AS z_score
+FROM scored WHERE varies AND abs({_r('(power_output - expected_power) / s', 4)}) > 2.0"""
+
+RULE_SET_DIFFERENCE_SQL = f"""
+SELECT unnest({_EXTENDED_FAILED}) AS failed_rule, {_RAW6}, _source_file, _source_line
+FROM turbine_readings WHERE {_ALL_PASS}"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 REFERENCE_SQL = {
     "dedup_readings": DEDUP_READINGS_SQL,
@@ -337,4 +385,9 @@ REFERENCE_SQL = {
     "site_daily_power": SITE_DAILY_POWER_SQL,
     "stuck_meter_days": STUCK_METER_DAYS_SQL,
     "ingest_duplicates": INGEST_DUPLICATES_SQL,
+    "turbine_availability": TURBINE_AVAILABILITY_SQL,
+    "outage_episodes": OUTAGE_EPISODES_SQL,
+    "capacity_factors": CAPACITY_FACTORS_SQL,
+    "power_curve_deviation": POWER_CURVE_DEVIATION_SQL,
+    "rule_set_difference": RULE_SET_DIFFERENCE_SQL,
 }

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("turbine_readings", "quality_rules", "landed_lines")
+TABLES = ("turbine_readings", "quality_rules", "landed_lines", "turbine_register")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,8 @@ ORDERED = {"fleet_daily_power", "power_by_turbine", "anomaly_hotspots", "top_ano
 JOB_OF = {"table_scan": jobs.table_scan, "table_overwrite": jobs.table_overwrite}
 
 # Jobs also checked on the data set with nulls, repeats and out-of-range values.
-ODD_SUBSET = ["dedup_readings", "rule_tagging", "clean_repair", "detect_anomalies", "run_audit"]
+ODD_SUBSET = ["dedup_readings", "rule_tagging", "clean_repair", "detect_anomalies", "run_audit",
+              "turbine_availability", "outage_episodes", "capacity_factors", "power_curve_deviation"]
 
 
 def _check(spark, data_dir, name):

@@ -8,7 +8,7 @@ the small per-slice table and joined back on the bucket key instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions import round_half_up
@@ -86,11 +86,12 @@ def daily_zscore(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     return based.withColumn("z_score", z_score_column(spec))
 
 
-def detect_anomalies(df: DataFrame, spec: SeriesSpec = READINGS, threshold: float = 2.0,
+def detect_anomalies(df: DataFrame, spec: SeriesSpec = READINGS, threshold: float | Column = 2.0,
                      context: tuple[str, ...] = ("wind_speed",)) -> DataFrame:
     """Readings whose rounded z-score exceeds ``threshold`` in absolute value.
 
-    ``context`` names measures reported beside the target.
+    ``context`` names columns reported beside the target; ``threshold`` may be an
+    expression over the readings' columns.
 
     The comparison is strict and on the rounded score. ``deviation_mw`` uses the
     unrounded daily mean; the published mean and deviation are rounded.

@@ -142,7 +142,7 @@ def _merged_moments(days: DataFrame, spec: SeriesSpec, lead_value) -> DataFrame:
 
 
 def fill_bucketed(b: DataFrame, spec: SeriesSpec, how: str, measures: Sequence[str] | None = None,
-                  n_std: float | None = None, with_stats: bool = False, flag_capped: str | None = None) -> DataFrame:
+                  n_std: float | Column | None = None, with_stats: bool = False, flag_capped: str | None = None) -> DataFrame:
     """Fill NULL measures of a bucketed frame, optionally capping the target.
 
     ``how`` is ``forward`` (latest earlier value), ``backward`` (earliest later
@@ -278,8 +278,8 @@ def cap_outliers(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0,
     return out if BUCKET in df.columns else drop_bucket(out)
 
 
-def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0, keep_bucket: bool = False,
-          repair: bool = False, order: Sequence[str] | None = None) -> DataFrame:
+def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float | Column = 3.0, keep_bucket: bool = False,
+          repair: bool = False, order: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """De-duplicate (latest ingest wins), impute, then cap the target measure.
 
     With ``repair`` out-of-range measures are set to NULL after
@@ -287,17 +287,17 @@ def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0, keep_b
     ``keep_bucket`` the internal day and bucket columns stay, letting a
     following per-day step reuse the partitioning. ``order`` overrides the
     columns that pick the surviving copy of a key (see :func:`dedup_latest`).
+    ``keep`` names further columns of the surviving copy to keep; ``n_std`` may
+    be an expression over them, for widths that differ between readings.
     """
     latest = dedup_latest(df, spec, order)
     if repair:
         latest = nullify_out_of_range(latest)
-    b = with_bucket(latest.select(*spec.reading_columns), spec)
+    b = with_bucket(latest.select(*spec.reading_columns, *keep), spec)
     out = fill_bucketed(b, spec, "impute", n_std=n_std)
     return out if keep_bucket else drop_bucket(out)
 
 
 def clean_with_lineage(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float = 3.0) -> DataFrame:
     """Like :func:`clean`, keeping the surviving copy's lineage columns."""
-    latest = dedup_latest(df, spec)
-    b = with_bucket(latest.select(*spec.reading_columns, *[c for c in spec.lineage if c in df.columns]), spec)
-    return drop_bucket(fill_bucketed(b, spec, "impute", n_std=n_std))
+    return clean(df, spec, n_std, keep=[c for c in spec.lineage if c in df.columns])

@@ -7,6 +7,9 @@ the shuffle. The steps after it work on that small table: a turbine has at most
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +71,17 @@ def in_force(register: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     return spans.where("_to is null or _from < _to")
 
 
+def with_entry_in_force(readings: DataFrame, register: DataFrame, columns: Sequence[str],
+                        spec: SeriesSpec = READINGS) -> DataFrame:
+    """Add ``columns`` of the register entry in force at each reading's instant, NULL where there is none."""
+    entries = in_force(register, spec).select(*spec.series, "_from", "_to", *columns).alias("r")
+    same = [F.col(f"h.{c}") == F.col(f"r.{c}") for c in spec.series]
+    at = F.col(f"h.{spec.time}")
+    within = (at >= F.col("r._from")) & (F.col("r._to").isNull() | (at < F.col("r._to")))
+    joined = readings.alias("h").join(entries, [*same, within], "left")
+    return joined.select("h.*", *[F.col(f"r.{c}") for c in columns])
+
+
 def capacity_factors(cleaned: DataFrame, register: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Energy of each series and month in MWh, and its share of what the rated power allowed.
 
@@ -79,12 +93,9 @@ def capacity_factors(cleaned: DataFrame, register: DataFrame, spec: SeriesSpec =
         .groupBy(*spec.series, _hour(spec).alias("_hour"))
         .agg(F.avg(spec.target).alias("_energy"))
     )
-    rated = in_force(register, spec).select(*spec.series, "_from", "_to", "rated_power").alias("r")
-    same = [F.col(f"h.{c}") == F.col(f"r.{c}") for c in spec.series]
-    within = (F.col("_hour") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_hour") < F.col("_to")))
-    hours = hourly.alias("h").join(rated, [*same, within], "left")
+    hours = with_entry_in_force(hourly, register, ["rated_power"], replace(spec, time="_hour"))
     usable = F.col("rated_power") > 0
-    return hours.groupBy(*[F.col(f"h.{c}") for c in spec.series], F.trunc("_hour", "month").alias("month")).agg(
+    return hours.groupBy(*spec.series, F.trunc("_hour", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("hours_present"),
         F.sum("_energy").alias("energy_mwh"),
         (F.sum(F.when(usable, F.col("_energy"))) / F.sum(F.when(usable, F.col("rated_power")))).alias("capacity_factor"),

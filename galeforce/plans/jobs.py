@@ -19,6 +19,7 @@ from galeforce.operators import reports as rp
 from galeforce.operators import summaries as sm
 from galeforce.operators import uptime as up
 from galeforce.plans import audit, layers
+from galeforce.plans.class_limits import class_limits_refresh as refresh_by_class
 from galeforce.plans.layers import LayerTables
 from galeforce.session import configure
 from galeforce.sources import csv, tables
@@ -279,6 +280,13 @@ def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.cleaned.select(*READINGS.reading_columns, *LINEAGE_COLUMNS)
 
 
+def class_limits_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and anomalies with each machine's own limits; returns the anomalies."""
+    layer = _layer_tables(_start(spark))
+    register = read_input(spark, data_dir, "turbine_register")
+    return refresh_by_class(_raw(spark, data_dir), default_rules_of(spark, data_dir), register, layer)
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return audit.run_audit(raw, default_rules_of(spark, data_dir))

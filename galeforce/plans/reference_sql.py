@@ -343,6 +343,26 @@ RULE_SET_DIFFERENCE_SQL = f"""
 SELECT unnest({_EXTENDED_FAILED}) AS failed_rule, {_RAW6}, _source_file, _source_line
 FROM turbine_readings WHERE {_ALL_PASS}"""
 
+_REGISTER = """register AS (
+  SELECT site_id AS of_site, turbine_id AS of_turbine, in_force_from, turbine_class, max_power, cap_std,
+    anomaly_std
+  FROM turbine_register
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY site_id, turbine_id, in_force_from ORDER BY register_id DESC) = 1)"""
+_IN_FORCE = "ASOF LEFT JOIN register ON site_id = of_site AND turbine_id = of_turbine AND timestamp >= in_force_from"
+
+CLASS_LIMITS_REFRESH_SQL = f"""WITH {_REGISTER},
+valid AS (
+  SELECT turbine_readings.* FROM turbine_readings {_IN_FORCE}
+  WHERE {_ALL_PASS} AND COALESCE(power_output <= max_power, TRUE)),
+{_DEDUP_VALID}, {_IMPUTED}, limited AS (SELECT * FROM imputed {_IN_FORCE}),
+capped AS ({_CAP.replace('3.0', 'COALESCE(cap_std, 3.0)').format(src='limited')}),
+cleaned AS (SELECT * FROM capped {_IN_FORCE}),
+{_BASELINE}, {_SCORED}
+SELECT timestamp, site_id, turbine_id, turbine_class, power_output, wind_speed,
+  {_r('daily_mean', 4)} AS daily_mean, {_r('daily_std', 4)} AS daily_std, z_score,
+  {_r('power_output - daily_mean', 4)} AS deviation_mw
+FROM scored WHERE abs(z_score) > COALESCE(anomaly_std, 2.0)"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 REFERENCE_SQL = {
     "dedup_readings": DEDUP_READINGS_SQL,
@@ -390,4 +410,5 @@ REFERENCE_SQL = {
     "capacity_factors": CAPACITY_FACTORS_SQL,
     "power_curve_deviation": POWER_CURVE_DEVIATION_SQL,
     "rule_set_difference": RULE_SET_DIFFERENCE_SQL,
+    "class_limits_refresh": CLASS_LIMITS_REFRESH_SQL,
 }

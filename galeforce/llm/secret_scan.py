@@ -85,16 +85,17 @@ def findings_from_context(candidates: DataFrame) -> DataFrame:
     letters; everything else for a false positive.
     """
     real = F.col("assigned") & F.col("secret").rlike("[A-Za-z]")
-    return candidates.select("features", real.cast("double").alias("label"))
+    return candidates.select("doc_id", "start", "features", real.cast("double").alias("label"))
 
 
 def train_forest(findings: DataFrame, sample: int = 20_000) -> RandomForestClassificationModel | None:
     """Fit the forest to at most ``sample`` labelled findings; None unless both labels occur.
 
     ``findings`` has ``features`` and ``label`` (1.0 for a secret). Half of the
-    sample at most comes from either label.
+    sample at most comes from either label. Other columns only help to spread
+    findings with equal features over tasks.
     """
-    order = F.xxhash64("features")
+    order = F.xxhash64(*findings.columns)
     parts = [findings.where(F.col("label") == label).orderBy(order).limit(sample // 2) for label in (0.0, 1.0)]
     if any(part.isEmpty() for part in parts):
         return None

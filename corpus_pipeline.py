@@ -31,8 +31,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep the first document of each group that shares at least 80 % of its five-word runs."""
+    return without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

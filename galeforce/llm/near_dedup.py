@@ -1,8 +1,9 @@
 """Near-duplicate documents: MinHash candidates, exact confirmation, connected components.
 
-1. Every document gets the minima of 100 universal hash functions over its
-   distinct word shingles, and 20 band keys of five minima each. Two documents
-   with a similarity of 0.85 share a band with a probability of 1 - 8e-6.
+1. Every document gets the minima of universal hash functions over its distinct
+   word shingles, and band keys of five minima each. There are as many bands as
+   it takes for two documents at the least similarity to share one with a
+   probability of 1 - 8e-6: 20 at 0.85, 30 at 0.8.
 2. Documents with equal shingle sets fold into one representative.
 3. Within each band bucket, representatives whose signatures agree well enough
    are joined by a spanning forest, never by all their pairs. The connected
@@ -16,6 +17,7 @@ one task, so that memory stays bounded and no pair is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,8 +38,11 @@ from galeforce.llm.common import (
 )
 from galeforce.llm.components import connected_components
 
+#: Least number of bands, and minima in each.
 BANDS = 20
 ROWS = 5
+#: Chance that two documents at the least similarity share no band.
+MISSED = 8.1e-6
 #: Bytes of text whose shingles fit the processor's cache.
 SLICE_BYTES = 1 << 20
 #: Representatives of a bucket, and shingles of a family, that one block holds.
@@ -47,6 +52,12 @@ FAMILY_BLOCK = 200_000
 SIGNATURES = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
 
 
+def bands_for(percent: int) -> int:
+    """How many bands find a pair that is ``percent`` similar with a chance of 1 - ``MISSED``."""
+    apart = 1 - (percent / 100) ** ROWS
+    return max(BANDS, math.ceil(math.log(MISSED) / math.log(apart))) if apart > 0 else BANDS
+
+
 def distinct_shingles(text: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, with offsets."""
     hashes, offsets = shingle_hashes(*word_hashes(text), size)
@@ -64,7 +75,7 @@ def minima(hashes: np.ndarray, starts: np.ndarray, functions: int) -> np.ndarray
     return out
 
 
-def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
+def signatures(docs: DataFrame, n_bands: int, shingle: int = 5) -> DataFrame:
     """Shingle count, set fingerprint, band keys and signature of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,21 +84,21 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
             hashes, offsets = distinct_shingles(text, shingle)
             counts = np.diff(offsets)
             full = np.flatnonzero(counts)
-            bands = np.zeros((len(counts), BANDS), np.int64)
-            bytes_ = np.zeros((len(counts), BANDS * ROWS), np.uint8)
+            bands = np.zeros((len(counts), n_bands), np.int64)
+            bytes_ = np.zeros((len(counts), n_bands * ROWS), np.uint8)
             set_a, set_b = np.zeros(len(counts), np.uint64), np.zeros(len(counts), np.uint64)
             if len(full):
                 starts = offsets[full]
-                low = minima(hashes, starts, BANDS * ROWS)
+                low = minima(hashes, starts, n_bands * ROWS)
                 bytes_[full] = (low >> np.uint64(20)).astype(np.uint8).T
-                keys = (low.reshape(BANDS, ROWS, -1) * factors[None, :, None]).sum(1, dtype=np.uint64)
-                keys = mixed(keys + np.arange(BANDS, dtype=np.uint64)[:, None])
+                keys = (low.reshape(n_bands, ROWS, -1) * factors[None, :, None]).sum(1, dtype=np.uint64)
+                keys = mixed(keys + np.arange(n_bands, dtype=np.uint64)[:, None])
                 bands[full] = keys.T.view(np.int64)
                 set_a[full] = np.add.reduceat(hashes, starts)
                 set_b[full] = np.add.reduceat(mixed(hashes + np.uint64(1)), starts)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts), pa.array(set_a.view(np.int64)), pa.array(set_b.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * BANDS),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * n_bands),
                                          pa.array(bands.reshape(-1))),
                 pa.array([row.tobytes() for row in bytes_], pa.binary()),
             ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
@@ -132,13 +143,13 @@ def edge_batch(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], names=["a", "b"])
 
 
-def family_links(signed: DataFrame, similarity: float) -> DataFrame:
+def family_links(signed: DataFrame, similarity: float, n_bands: int) -> DataFrame:
     """Links between documents that share a band and whose signatures agree.
 
     The least agreement lies four standard deviations under the one expected at
     ``similarity``.
     """
-    width = BANDS * ROWS
+    width = n_bands * ROWS
     least = int(width * similarity - 4 * (width * similarity * (1 - similarity)) ** 0.5)
     buckets = signed.select("doc_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
@@ -227,14 +238,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5) -> Dat
     reachable over links) and ``kept`` (whether the two are equal).
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    signed = stored(signatures(docs, shingle), "signatures")
+    n_bands = bands_for(percent)
+    signed = stored(signatures(docs, n_bands, shingle), "signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
     folded = stored(
         signed.select("doc_id", *same_set).join(classes, same_set, "left")
         .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
     firsts = folded.where("n_shingles > 0 and doc_id = first_id").select("doc_id").distinct()
-    families = connected_components(family_links(signed.join(firsts, "doc_id", "left_semi"), percent / 100))
+    distinct = signed.join(firsts, "doc_id", "left_semi")
+    families = connected_components(family_links(distinct, percent / 100, n_bands))
     families = families.select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
     families = families.unionByName(families.select(F.col("family").alias("doc_id"), "family").distinct())
     roots = connected_components(confirmed_links(docs, families, percent, shingle))

@@ -12,11 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from galeforce.llm import exact_dedup, secret_scan, toxicity
 from galeforce.llm.components import connected_components
 from galeforce.llm.decontamination import benchmark_overlap, greedy_tiles
 from galeforce.llm.html_text import extract_main_text
-from galeforce.llm.near_dedup import near_duplicates
+from galeforce.llm.near_dedup import bands_for, near_duplicates
 from galeforce.llm.packing import binary_lengths, pack_documents
 from galeforce.llm.quality import score_quality, train_quality
 from galeforce.llm.token_files import token_round_trip
@@ -88,6 +89,15 @@ def test_near_duplicates_match_brute_force(documents):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark, documents):
+    words = [f"w{i}" for i in range(204)]  # 200 runs of five words
+    changed = {n: [w + "x" if i in range(10, 10 * n + 1, 10) else w for i, w in enumerate(words)] for n in (4, 5)}
+    kept = [corpus_pipeline.drop_near_duplicates(spark, documents([" ".join(words), " ".join(x)]), "").count()
+            for x in changed.values()]
+    assert kept == [1, 2]  # 180 of 220 runs in common, then 175 of 225
+    assert all((1 - (p / 100) ** 5) ** bands_for(p) < 1e-5 for p in (50, 80, 85, 100))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, x) for x in range(200, 260)] + [(5, 5), (7, None)]
     df = spark.createDataFrame(edges, "a long, b long")

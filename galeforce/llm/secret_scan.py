@@ -1,8 +1,10 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Every long run of letters, digits and ``+/_-`` with a digit in it is a candidate.
-A forest judges it by its length, its character transitions, how much of it
-dictionary words cover, the document's path and the neighbouring words.
+Candidates are keys of known formats, every value assigned to the name of a
+credential, and every long run of letters, digits and ``+/_-`` with a digit in it.
+A forest judges them by their context, length and character transitions, how much
+of them dictionary words cover, the document's path and the neighbouring words.
+Keys of known formats are secrets wherever they stand.
 """
 
 from __future__ import annotations
@@ -23,12 +25,69 @@ from galeforce.llm.common import map_arrow, text_slices
 SLICE_BYTES = 4 << 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]*[0-9][A-Za-z0-9+/_-]*")
 SHORTEST = 12
+#: Keys that their form alone gives away.
+KNOWN = re.compile(
+    r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----|[A-Za-z0-9+/=\s]*)"
+    r"|(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}"
+    r"|glpat-[\w-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[\w-]{35}"
+    r"|sk-(?=[a-z-]*[A-Z0-9])[\w-]{20,}|npm_[A-Za-z0-9]{36}|pypi-[\w-]{50,}|SG\.[\w-]{16,}\.[\w-]{16,}"
+    r"|eyJ[\w-]{8,}\.[\w-]+(?:\.[\w-]*)*)", re.ASCII)
 #: Names that announce a credential in front of a value.
-CREDENTIAL = re.compile(r"(?i)(token|secret|passw|pwd|api_?key|credential|auth)")
+CREDENTIAL = re.compile(
+    r"(?i)token(?!i[sz])|secret(?!ar)|passw|passphrase|passcode|(?<![a-z])pass(?![a-z])|pwd|credential|[_-]pat(?![a-z])"
+    r"|(?:api|access|private|signing|encryption|auth|account|master|ssh)[ _-]?key|auth(?![a-z])|authori[sz]ation|authentication")
+#: A name and the sign that assigns a value to it, with a type between them or not.
+NAME = re.compile(r"(?i)(?<![\w.-])(?P<name>(?:(?:api|access|private) )?+[\w.-]++)[\"'\]]*+[ \t]*+"
+                  r"(?::[ \t]*[\w.\[\]]+[ \t]+=[ \t]|:=|=>|={1,3}|(?P<prose>:))[ \t]*+"
+                  r"(?:(?:bearer|basic|digest|token)[ \t]++)?+")
+VALUE = re.compile(r"\"(?P<double>(?:[^\"\\\n]|\\.)*)\"|'(?P<single>(?:[^'\\\n]|\\.)*)'|[\"']?(?P<bare>\S+)")
+#: Values that stand for a secret kept elsewhere, or for none.
+PLACEHOLDER = re.compile(r"(?i)(.)\1*|none|null|nil|true|false|undefined|\[?redacted\]?|your[_-].*|\$\{.*\}|\$[a-z_]+|<.*>"
+                         r"|\{\{.*\}\}|%\w+%|[a-z_][\w.]*(?:\(.*\)|\[.*\])")
 LETTERS = re.compile(r"[A-Za-z]{3,}")
 CLASSES = {**dict.fromkeys("0123456789", 0), **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 1),
            **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 2)}
-FINDING = "doc_id long, start int, length int, secret string, assigned boolean, features array<double>"
+FINDING = ("doc_id long, start int, length int, secret string, assigned boolean, known boolean, "
+           "features array<double>")
+
+
+def assigned_values(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of each value assigned to a credential's name, and whether it can be a secret."""
+    for name in NAME.finditer(text):
+        found = CREDENTIAL.search(name["name"]) and VALUE.match(text, name.end())
+        if not found:
+            continue
+        start, end = found.span(found.lastgroup)
+        if found["bare"]:
+            end = start + len(found["bare"].rstrip(",;\"'"))
+        value = text[start:end]
+        if value:
+            counted = value.isdigit() and "tokens" in name["name"].lower()
+            prose = name["prose"] and found["bare"] and value.isalpha() and value.islower() and text[end + 1:end + 2].isalpha()
+            yield start, end, not (counted or prose or PLACEHOLDER.fullmatch(value))
+
+
+def candidate_places(text: str) -> list[tuple[int, int, bool, bool]]:
+    """Start and end of each candidate, whether it is assigned to a credential's name, and of a known format."""
+    places = [(a, b, real, False) for a, b, real in assigned_values(text)]
+    places += [(*x.span(), False, True) for x in KNOWN.finditer(text)]
+    sure: list[tuple[int, int, bool, bool]] = []
+    for a, b, assigned, known in sorted(places):
+        if sure and a < sure[-1][1]:  # a key inside a longer value
+            first, last, *flags = sure.pop()
+            a, b, assigned, known = first, max(last, b), assigned or flags[0], known or flags[1]
+        sure.append((a, b, assigned, known))
+    out, i = [], 0
+    for found in CANDIDATE.finditer(text):
+        a, b = found.span()
+        if b - a < SHORTEST:
+            continue
+        while i < len(sure) and sure[i][1] <= a:
+            i += 1
+        if i == len(sure) or sure[i][0] >= b:
+            out.append((a, b, False, False))
+    return sorted(sure + out)
 
 
 def describe(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
@@ -39,7 +98,7 @@ def describe(value: str, before: str, after: str, path: str, dictionary: frozens
     known = sum(len(w) for w in LETTERS.findall(value) if w.lower() in dictionary)
     words = before.split()[-3:]
     return [
-        float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / (n - 1),
+        float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, n - 1),
         changes[0, 0] / n, (changes[0, 1] + changes[1, 0]) / n, (changes[0, 2] + changes[2, 0]) / n,
         -sum(k / n * math.log2(k / n) for k in Counter(value).values()), known / n,
         float(bool(words) and bool(CREDENTIAL.search(" ".join(words)))),
@@ -50,21 +109,21 @@ def describe(value: str, before: str, after: str, path: str, dictionary: frozens
 
 
 def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Every candidate of every text, with its place, its features and whether a named value is assigned."""
+    """Every candidate of every text, with its place, its features and what its context and form say."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, SLICE_BYTES):
             rows = []
             for doc_id, path, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts.to_pylist()):
-                for found in CANDIDATE.finditer(text):
-                    at, end = found.span()
-                    if end - at >= SHORTEST:
-                        features = describe(found[0], text[max(0, at - 60):at], text[end:end + 1], path or "", dictionary)
-                        rows.append((doc_id, at, end - at, found[0], features[7] + features[8] == 2, features))
-            columns = zip(*rows) if rows else [[]] * 6
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.list_(pa.float64()))
+                for at, end, assigned, known in candidate_places(text):
+                    value = text[at:end]
+                    features = describe(value, text[max(0, at - 60):at], text[end:end + 1], path or "", dictionary)
+                    rows.append((doc_id, at, end - at, value, assigned, known,
+                                 [float(assigned), float(known), *features]))
+            columns = zip(*rows) if rows else [[]] * 7
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
-                                             names=["doc_id", "start", "length", "secret", "assigned", "features"])
+                                             names=["doc_id", "start", "length", "secret", "assigned", "known", "features"])
 
     return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"), find, FINDING)
 
@@ -81,10 +140,10 @@ def common_words(docs: DataFrame, sample: int = 2000, most: int = 5000) -> froze
 def findings_from_context(candidates: DataFrame) -> DataFrame:
     """Labelled findings where no reviewed ones exist.
 
-    A value assigned to a credential's name is taken for a secret if it has
-    letters; everything else for a false positive.
+    Keys of known formats and values assigned to a credential's name are taken for
+    secrets, everything else for false positives.
     """
-    real = F.col("assigned") & F.col("secret").rlike("[A-Za-z]")
+    real = F.col("assigned") | F.col("known")
     return candidates.select("doc_id", "start", "features", real.cast("double").alias("label"))
 
 
@@ -100,15 +159,17 @@ def train_forest(findings: DataFrame, sample: int = 20_000) -> RandomForestClass
     if any(part.isEmpty() for part in parts):
         return None
     rows = parts[0].unionByName(parts[1]).withColumn("vector", array_to_vector("features"))
-    return RandomForestClassifier(featuresCol="vector", numTrees=20, maxDepth=6, seed=7).fit(rows)
+    # With all features at every split, no tree has to judge a rare form of secret without its context.
+    return RandomForestClassifier(featuresCol="vector", numTrees=20, maxDepth=6, featureSubsetStrategy="all",
+                                  seed=7).fit(rows)
 
 
 def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
     """Every candidate with its chance of being a secret.
 
     Texts that are NULL, empty or without a candidate give no row; a secret that
-    stands in a text twice gives two. Without a forest, assigned values count as
-    secrets.
+    stands in a text twice gives two. Keys of known formats are certain. Without a
+    forest, assigned values count as secrets.
 
     Returns ``doc_id``, ``start`` and ``length`` (in characters), ``secret``,
     ``probability`` and ``is_secret``.
@@ -118,5 +179,6 @@ def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationMo
     else:
         judged = forest.transform(candidates.withColumn("vector", array_to_vector("features")))
         judged = judged.withColumn("probability", vector_to_array("probability")[1])
+    judged = judged.withColumn("probability", F.when(F.col("known"), 1.0).otherwise(F.col("probability")))
     return judged.select("doc_id", "start", "length", "secret", "probability",
                          (F.col("probability") >= 0.5).alias("is_secret"))

@@ -214,6 +214,20 @@ def test_secrets_are_told_from_other_long_strings(documents):
     assert len(judged) == 60 and all(r.is_secret == (r.length == 40) for r in judged)
 
 
+def test_secrets_of_every_form_are_found(documents):
+    # credentials made up for the test
+    made_up = {"GITHUB_PAT=%s": "ghp_" + "a1B2" * 9, "we saw %s in the log": "AKIA" + "ABCD2345" * 2,
+               "Authorization: Bearer %s": "eyJhbGciOi.eyJzdWIi.c2ln", "password=%s": "a!b&c", "db_pass: '%s'": "open sesame",
+               "\"secret\": \"%s\"": "swordfish", "pwd = %s": "123456", "api_token: str = \"%s\"": "abc", "x: passwd=%s": "q#1"}
+    plain = ["author: smith", "max_tokens=512", "password = None", "the secret: never stop", "token = ${TOKEN}"]
+    usual = [f"token = \"{i:040x}\" and card {10 ** 15 + i}" for i in range(300)]
+    docs = documents([form % value for form, value in made_up.items()] + plain + usual)
+    found = secret_scan.find_candidates(docs, secret_scan.common_words(docs))
+    forest = secret_scan.train_forest(secret_scan.findings_from_context(found))
+    judged = secret_scan.judge_candidates(found, forest).where("is_secret and doc_id < 14").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.secret) for r in judged] == list(enumerate(made_up.values()))
+
+
 def test_operators_take_empty_tables(spark, documents):
     empty = documents([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -68,13 +68,17 @@ def labelled_terms(docs: DataFrame, graded: DataFrame) -> tuple[np.ndarray, np.n
 
 
 def telling_terms(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
-    """Sorted hashes of the features that most surely, and at least four times as often, mean toxicity."""
+    """Sorted hashes of the features that most surely mean toxicity.
+
+    Each stands in toxic texts at least six times as often as in clean ones, whatever
+    the share of toxic texts.
+    """
     terms, at = np.unique(feature, return_inverse=True)
     hits = np.bincount(at, toxic[row], len(terms))
     total = np.bincount(at, minlength=len(terms))
     share = toxic.mean()
     surprise = (hits - total * share) / np.sqrt(total * share * (1 - share) + 1)
-    surprise[hits < 4 * share * total] = 0
+    surprise[hits * (1 - share) < 6 * (total - hits) * share] = 0
     likely = np.argsort(-surprise, kind="stable")[:most]
     return np.sort(terms[likely[surprise[likely] > 4]])
 

@@ -228,6 +228,16 @@ def test_secrets_of_every_form_are_found(documents):
     assert [(r.doc_id, r.secret) for r in judged] == list(enumerate(made_up.values()))
 
 
+def test_toxic_terms_are_learned_at_every_share_of_toxic_labels(spark, documents):
+    rng = random.Random(5)
+    for share in (0.3, 0.5, 0.7):
+        texts = [" ".join(invented_words(rng, 40)) + " blarg" * (i < 400 * share) for i in range(400)]  # an invented insult
+        labels = spark.createDataFrame([(i, int(i < 400 * share)) for i in range(400)], "doc_id long, toxic int")
+        docs = documents(texts)
+        grades = rows_of(toxicity.score_severity(docs, toxicity.train_severity(docs, labels)), "doc_id")
+        assert np.mean([grades[i].toxic == (i < 400 * share) for i in range(400)]) > 0.95
+
+
 def test_operators_take_empty_tables(spark, documents):
     empty = documents([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

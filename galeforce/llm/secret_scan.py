@@ -128,11 +128,9 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"), find, FINDING)
 
 
-def common_words(docs: DataFrame, sample: int = 2000, most: int = 5000) -> frozenset[str]:
-    """The most frequent words of a bounded sample of documents, chosen by a hash of their ids."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
-    words = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(
-        F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"))).alias("word"))
+def common_words(docs: DataFrame, most: int = 50_000) -> frozenset[str]:
+    """The most frequent words of all documents."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"))).alias("word"))
     rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
     return frozenset(row.word for row in rows)
 

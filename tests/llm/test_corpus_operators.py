@@ -228,6 +228,11 @@ def test_secrets_of_every_form_are_found(documents):
     assert [(r.doc_id, r.secret) for r in judged] == list(enumerate(made_up.values()))
 
 
+def test_dictionary_counts_the_words_of_all_documents(documents):
+    texts = ["common words"] * 2500 + ["rare"]
+    assert all(secret_scan.common_words(documents(texts, first)) == {"common", "words", "rare"} for first in range(0, 9000, 3000))
+
+
 def test_toxic_terms_are_learned_at_every_share_of_toxic_labels(spark, documents):
     rng = random.Random(5)
     for share in (0.3, 0.5, 0.7):

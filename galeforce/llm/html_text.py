@@ -3,12 +3,15 @@
 A wrapper is a regular expression without alternatives over a page's tags and
 texts. It starts as the first sample page of a host, with repeated parts folded
 into groups. Each further page is aligned with it: texts that differ become
-slots, parts that only one side has become optional groups. The slots that hold
-the article tell which texts of the host's pages to keep.
+slots, parts that only one side has become optional groups. Names of tags and
+classes tell which of its texts can hold the article. The texts of a path are left
+out only if they belong to the template: the same texts stand there on at least
+half of the host's pages, counted over all of them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -45,6 +48,8 @@ ARTICLE = frozenset(("article", "main"))
 WHOLE = ARTICLE | {"html", "body"}
 #: Different pages that must agree before a text counts as part of the host's template.
 TEMPLATE_PAGES = 4
+#: Stands for the page itself where its texts are counted.
+WHOLE_PAGE = 0
 
 
 class Piece(NamedTuple):
@@ -131,54 +136,83 @@ def aligned(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
     return out
 
 
-def text_paths(pieces: list[Piece]) -> dict[str, int]:
-    """For each path with text, how many of its places vary between pages or repeat."""
-    found: dict[str, int] = {}
+def text_paths(pieces: list[Piece]) -> set[str]:
+    """The paths of all texts of a wrapper."""
+    found: set[str] = set()
     for x in pieces:
-        if x.kind in ("text", "slot"):
-            found[x.path] = found.get(x.path, 0) + (x.kind == "slot")
-        elif x.kind in ("many", "maybe"):
-            for path, n in text_paths(list(x.value)).items():
-                found[path] = found.get(path, 0) + n + 1
+        found |= {x.path} if x.kind in ("text", "slot") else text_paths(list(x.value)) if x.kind != "tag" else set()
     return found
 
 
+def hashed(*parts: str) -> int:
+    data = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def path_keys(pieces: list[Piece]) -> dict[str, int]:
+    """For each path that can hold main text, a hash of it and all its texts on the page, white space aside."""
+    texts: dict[str, list[str]] = {}
+    for x in pieces:
+        if x.kind == "text" and x.value.strip() and holds_article(x.path, False):
+            texts.setdefault(x.path, []).append(" ".join(x.value.split()))
+    return {path: hashed(path, *found) for path, found in texts.items()}
+
+
 def holds_article(path: str, has_article: bool) -> bool:
     names = path.split("/")
     return not any(x.startswith("-") for x in names) and (not has_article or any(x in ARTICLE for x in names))
 
 
-def infer_wrapper(pages: list[str]) -> tuple[list[str], list[str]]:
-    """From a host's sample pages: paths of the slots with main text, and paths of fixed template text."""
+def infer_wrapper(pages: list[str]) -> list[str]:
+    """From a host's sample pages: paths of the texts that can hold the article."""
     wrapper: list[Piece] = []
-    pages = list(dict.fromkeys(pages))
-    for page in pages:
+    for page in dict.fromkeys(pages):
         pieces = folded([x for x in read_page(page) if x.kind == "tag" or x.value.strip()])
         wrapper = aligned(wrapper, pieces) if wrapper else pieces
     paths = text_paths(wrapper)
-    fixed = {path for path, varying in paths.items() if not varying and len(pages) >= TEMPLATE_PAGES}
     has_article = any(holds_article(path, True) for path in paths)
-    return sorted(path for path in paths if path not in fixed and holds_article(path, has_article)), sorted(fixed)
+    return sorted(path for path in paths if holds_article(path, has_article))
 
 
-def main_text(page: str, content: frozenset[str], fixed: frozenset[str]) -> str:
-    """The texts in the wrapper's content slots, blocks joined by a space.
+def main_text(page: str, content: frozenset[str], template: frozenset[int]) -> str:
+    """The texts in the wrapper's content paths but not of the template, blocks joined by a space.
 
     A path that no sample page had is judged by its own elements.
     """
     pieces = list(read_page(page))
     has_article = any(x.kind == "text" and holds_article(x.path, True) for x in pieces)
+    fixed = {path for path, key in path_keys(pieces).items() if key in template} if template else ()
     out = []
     for x in pieces:
         if x.kind == "tag":
             out.append("" if x.value.lstrip("/") in INLINE else " ")
-        elif x.path in content or x.path not in fixed and holds_article(x.path, has_article):
+        elif x.path not in fixed and (x.path in content or holds_article(x.path, has_article)):
             out.append(html.unescape(x.value))
     return " ".join("".join(out).split())
 
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and the keys of its ``template`` texts: those on at least half of its different pages."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches, SLICE_BYTES, "html"):
+            own = [[WHOLE_PAGE, *path_keys(list(read_page(page))).values()] for page in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([hashed(x) for x in texts.to_pylist()], pa.int64()),
+                                              pa.array(own, pa.list_(pa.int64()))], names=["host", "page", "keys"])
+
+    found = map_arrow(pages.where("host is not null").select("host", "html"), keys,
+                      "host string, page long, keys array<long>")
+    # copies of a page count once
+    different = found.select("host", "page", F.explode("keys").alias("key")).distinct()
+    counts = stored(different.groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+                    .where(F.col("n") >= TEMPLATE_PAGES), "text-counts")
+    totals = counts.where(F.col("key") == WHOLE_PAGE).select("host", F.col("n").alias("pages"))
+    fixed = counts.where(F.col("key") != WHOLE_PAGE).join(totals, "host").where("2 * n >= pages")
+    return fixed.groupBy("host").agg(F.collect_list("key").alias("template"))
+
+
 def host_wrappers(pages: DataFrame, sample: int = 6) -> DataFrame:
-    """``host``, and the paths of its ``content`` and ``fixed`` texts, from ``sample`` pages of each host."""
+    """``host`` and the paths of its ``content``, from ``sample`` pages of each host."""
     chosen = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     ids = pages.select("host", "page_id").withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= sample)
     ids = stored(ids.drop("n"), "sample-pages")  # of known size, so that Spark need not shuffle all pages
@@ -190,13 +224,12 @@ def host_wrappers(pages: DataFrame, sample: int = 6) -> DataFrame:
             for host, page in zip(table.column("host").to_pylist(), table.column("html").to_pylist()):
                 samples.setdefault(host, []).append(page or "")
             found = [infer_wrapper(x) for x in samples.values()]
-            paths = [pa.array([x[i] for x in found], pa.list_(pa.string())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(list(samples), pa.string()), *paths],
-                                             names=["host", "content", "fixed"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(samples), pa.string()), pa.array(found, pa.list_(pa.string()))],
+                                             names=["host", "content"])
 
     rows = rows.select(F.xxhash64("host").alias("group"), "host", "page_id", "html")
     return map_arrow(rows.repartition("group").sortWithinPartitions("group", "page_id"), infer,
-                     "host string, content array<string>, fixed array<string>")
+                     "host string, content array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -213,13 +246,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, SLICE_BYTES, "html"):
-            content, fixed = ([frozenset(x or ()) for x in batch.column(i).to_pylist()] for i in (3, 4))
-            found = [main_text(*x) for x in zip(texts.to_pylist(), content, fixed)]
+            content, template = ([frozenset(x or ()) for x in batch.column(i).to_pylist()] for i in (3, 4))
+            found = [main_text(*x) for x in zip(texts.to_pylist(), content, template)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string()),
                                               pa.array([len(x) for x in found], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    wrappers = stored(host_wrappers(pages), "wrappers")
-    rows = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "fixed")
+    wrappers = stored(host_wrappers(pages).join(host_templates(pages), "host", "left"), "wrappers")
+    rows = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "template")
     return map_arrow(rows, extract, "page_id long, url string, text string, n_chars long")

@@ -185,6 +185,16 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got[0].n_chars == len(got[0].text)
 
 
+def test_main_text_leaves_out_only_what_equals_the_template(spark):
+    # on the six pages with the lowest hashes, which are the sample, the headline is the same
+    ids = [r.id for r in spark.range(40).orderBy(F.xxhash64("id"), "id").collect()]
+    heads = {i: "News" if n < 6 else f"Headline {i}" for n, i in enumerate(ids)}
+    rows = [(i, f"http://host/{i}", f"<article><h1>{head}</h1><p>Text {i}</p><h6>Read on</h6></article>")
+            for i, head in heads.items()]
+    got = rows_of(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(got[i].text == f"{head} Text {i}" for i, head in heads.items())
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, documents):
     rng = random.Random(11)
     good = [" ".join(invented_words(rng, 80)) for _ in range(300)]

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of tables.
 
 Each takes a session and a folder with ``documents.parquet``, ``pages.parquet``,
-``benchmark.parquet`` and ``labels.parquet``, and works on whole tables and whole
+``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``, and works on whole tables and whole
 texts. Jobs that need a tokenizer read its file from the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeforce.llm import exact_dedup, near_dedup, packing, secret_scan, token_files, toxicity, url_rules
+from galeforce.llm import exact_dedup, near_dedup, packing, secret_scan, token_files, toxicity, url_rules, whitening
 from galeforce.llm.common import id_remainder, stored
 from galeforce.llm.decontamination import benchmark_overlap
 from galeforce.llm.html_text import extract_main_text
+from galeforce.llm.lexical_search import search_documents
 from galeforce.llm.quality import score_quality, train_quality
+from galeforce.llm.vector_search import nearest_neighbours
 
 #: Action, host and path of the URL rules in force.
 URL_RULES = [
@@ -97,3 +99,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark text, whole or in moved parts."""
     return benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 16 leading components, scaled to variance 1."""
+    return whitening.whitened_vectors(table(spark, folder, "embeddings"))

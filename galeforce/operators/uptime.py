@@ -60,6 +60,48 @@ def outage_episodes(readings: DataFrame, spec: SeriesSpec = READINGS) -> DataFra
     )
 
 
+def _missing_hours(outages: DataFrame) -> DataFrame:
+    """One row for each missing hour of each outage."""
+    hours = F.expr("sequence(outage_start, outage_end - INTERVAL 1 HOUR, INTERVAL 1 HOUR)")
+    return outages.withColumn("_hour", F.explode(hours))
+
+
+def site_outages(outages: DataFrame, cleaned: DataFrame, spec: SeriesSpec = READINGS, site: str = "site_id") -> DataFrame:
+    """The most turbines of a site that were down in the same hour, per UTC day.
+
+    ``outages`` comes from :func:`outage_episodes`. ``share_down`` relates the most
+    to the site's turbines in ``cleaned``. Of several hours with the most turbines
+    down the first is given.
+    """
+    down = _missing_hours(outages).groupBy(site, "_hour").agg(F.count(F.lit(1)).alias("_down"))
+    days = down.groupBy(site, F.to_date("_hour").alias("date")).agg(
+        F.max("_down").alias("max_down"),
+        F.max_by("_hour", F.struct("_down", -F.unix_seconds("_hour"))).alias("peak_start"),
+        F.sum("_down").alias("turbine_hours_down"))
+    fleet = cleaned.select(*spec.series).distinct().groupBy(site).agg(F.count(F.lit(1)).alias("_turbines"))
+    return days.join(fleet, site, "left").withColumn("share_down", F.col("max_down") / F.col("_turbines")).drop("_turbines")
+
+
+def outage_losses(outages: DataFrame, cleaned: DataFrame, spec: SeriesSpec = READINGS, site: str = "site_id") -> DataFrame:
+    """Energy that each outage cost, in MWh, from what the site's other turbines yielded meanwhile.
+
+    A missing hour costs the mean power of the turbines that have some in that hour,
+    each counted once. The turbine itself has none then. Hours without any are not
+    estimated.
+    """
+    hour = _hour(spec).alias("_hour")
+    yields = (
+        cleaned.where(F.col(spec.target).isNotNull() & F.col(spec.time).isNotNull())
+        .groupBy(*spec.series, hour).agg(F.avg(spec.target).alias("_power"))
+        .groupBy(site, "_hour").agg(F.avg("_power").alias("_power"))
+    )
+    return (
+        _missing_hours(outages).join(yields, [site, "_hour"], "left")
+        .groupBy(*spec.series, "outage_start", "hours_missing")
+        .agg(F.count("_power").alias("hours_estimated"), F.sum("_power").alias("lost_energy_mwh"))
+    )
+
+
 def in_force(register: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Register entries with ``_from`` and ``_to``, so that one entry at most covers an instant.
 

@@ -37,10 +37,6 @@ from galeforce.spec import READINGS, SeriesSpec
 EVENT_DATE = "event_date"
 
 
-class StoppedBeforeCleaned(RuntimeError):
-    """Raised when a run is asked to stop before its final write."""
-
-
 @dataclass(frozen=True)
 class IncrementalTables:
     namespace: str
@@ -107,13 +103,11 @@ def replace_groups(spark: SparkSession, table: str, rows: DataFrame, groups: Dat
 
 def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTables,
                     order: Sequence[str] | None = None, recompute: bool = False,
-                    stop_before_cleaned: bool = False, spec: SeriesSpec = READINGS) -> DataFrame:
+                    spec: SeriesSpec = READINGS) -> DataFrame:
     """One run of the incremental job; returns ``table_name, row_count`` afterwards.
 
     ``batch`` holds raw readings with the columns ``order`` names, which decide
     (greatest wins) which copy of a key survives de-duplication.
-    ``stop_before_cleaned`` ends the run with :class:`StoppedBeforeCleaned` just
-    before the final write, as a crash there would.
     """
     configure(spark)
     shared_dir(spark)
@@ -134,8 +128,9 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
         stored = stored.join(groups, _null_safe(stored, groups, [*spec.series, EVENT_DATE]), "left_semi")
         stored = stored.join(dated, _equal(stored, dated, keys), "left_anti")
         merged = stored.unionByName(dated.select(*stored.columns)).drop(EVENT_DATE)
-        daily = sm.daily_summary(merged, spec)
-        flagged = an.detect_anomalies(merged, spec).withColumn(EVENT_DATE, F.to_date(F.col(spec.time)))
+        # both are read several times, and before the tables they come from change
+        daily = sm.daily_summary(merged, spec).checkpoint()
+        flagged = an.detect_anomalies(merged, spec).withColumn(EVENT_DATE, F.to_date(F.col(spec.time))).checkpoint()
         daily_groups = groups.withColumnRenamed(EVENT_DATE, "date")
         replace_groups(spark, tables.daily, daily, daily_groups, daily_keys, "date")
         replace_groups(spark, tables.anomalies, flagged, groups, [*spec.series, EVENT_DATE], EVENT_DATE)
@@ -144,8 +139,6 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
         upsert_table(an.detect_anomalies(cleaned, spec).checkpoint(), tables.anomalies, keys, EVENT_DATE,
                      F.to_date(F.col(spec.time)))
 
-    if stop_before_cleaned:
-        raise StoppedBeforeCleaned("stopped before writing the cleaned readings")
     upsert_table(cleaned, tables.cleaned, keys, EVENT_DATE, F.to_date(F.col(spec.time)))
     return _counts(spark, tables)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from galeforce.operators import anomalies as an
 from galeforce.operators import cleaning as cl
+from galeforce.operators import dynamics as dy
+from galeforce.operators import power_curves as pc
 from galeforce.operators import quality as q
 from galeforce.operators import reports as rp
 from galeforce.operators import summaries as sm
@@ -21,10 +23,11 @@ from galeforce.operators import uptime as up
 from galeforce.plans import audit, layers
 from galeforce.plans.class_limits import class_limits_refresh as refresh_by_class
 from galeforce.plans.layers import LayerTables
-from galeforce.session import configure
+from galeforce.session import configure, scratch_path
 from galeforce.sources import csv, tables
 from galeforce.sources.tables import read_input, read_readings
 from galeforce.spec import LINEAGE_COLUMNS, RAW_COLUMNS, READINGS, SeriesSpec
+from galeforce.streaming import silence
 
 DEFAULT_SET = "default"
 
@@ -147,6 +150,7 @@ def range_nullify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings with power; ``quality.dropped_rows("power_output_present")`` tells how many had none."""
     kept, _ = q.expect_or_drop(cleaned(spark, data_dir), "power_output_present", "power_output IS NOT NULL")
     return kept
 
@@ -347,3 +351,46 @@ def rule_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir).select(*RAW_COLUMNS, "_source_file", "_source_line")
     extended = q.rules_of_set(read_input(spark, data_dir, "quality_rules"), "extended")
     return q.rule_set_difference(raw, default_rules_of(spark, data_dir), extended)
+
+
+def power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's steepest rise and fall of power within four hours, per day."""
+    return dy.power_ramps(cleaned(spark, data_dir))
+
+
+def start_stop_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each turbine started and how often it stopped only briefly, per month."""
+    return dy.start_stop_cycles(cleaned(spark, data_dir))
+
+
+def wake_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output of each turbine relative to its neighbours, by wind direction."""
+    return dy.wake_effects(cl.dedup_latest(_valid(spark, data_dir)))
+
+
+def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most turbines of each site down at once, per day."""
+    return up.site_outages(outage_episodes(spark, data_dir), cleaned(spark, data_dir))
+
+
+def outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each outage cost, estimated from the site's other turbines."""
+    return up.outage_losses(outage_episodes(spark, data_dir), cleaned(spark, data_dir))
+
+
+def robust_power_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power limits per turbine and wind speed from quartiles."""
+    return pc.robust_power_limits(cl.dedup_latest(_valid(spark, data_dir)))
+
+
+def yield_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbines whose output slowly falls below their own power curve."""
+    return pc.yield_drift(cl.dedup_latest(_valid(spark, data_dir)))
+
+
+def silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw readings and list the turbines that fell silent for more than six hours."""
+    rules = default_rules_of(_start(spark), data_dir)
+    stream = silence.readings_stream(spark, f"{data_dir.rstrip('/')}/turbine_readings.parquet")
+    state = f"{tables.fresh_namespace(spark, 'silence')}.reading_marks"
+    return silence.watch_silence(stream, state, scratch_path(spark, "silence-checkpoint"), lambda batch: q.valid_rows(batch, rules))

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galeforce.operators import anomalies as an
 from galeforce.operators import cleaning as cl
 from galeforce.operators import quality as q
 from galeforce.operators import summaries as sm
-from galeforce.sources.tables import overwrite_table
+from galeforce.sources.tables import append_table, overwrite_table
 from galeforce.spec import LINEAGE_COLUMNS, RAW_COLUMNS, READINGS, SeriesSpec
 
 POWER_PRESENT = ("power_output_present", "power_output IS NOT NULL")
@@ -44,6 +45,10 @@ class LayerTables:
     def cleaned(self) -> str:
         return self.name("silver_cleaned_readings")
 
+    @property
+    def dropped(self) -> str:
+        return self.name("silver_dropped_rows")
+
     @property
     def daily(self) -> str:
         return self.name("gold_daily_summary")
@@ -79,8 +84,8 @@ def silver_refresh(raw: DataFrame, rules: Sequence[q.Rule], tables: LayerTables,
     Rules are resolved against the raw schema before anything is written. With
     ``keep_lineage`` both tables keep the lineage columns (the cleaned table
     those of each key's surviving copy). ``expectations`` are ``(name, sql)``
-    pairs applied to the cleaned rows; failing rows are dropped and counted
-    under the expectation's name.
+    pairs applied to the cleaned rows; failing rows are dropped, and their number
+    is appended to the table of dropped rows under the expectation's name.
     """
     lineage = [c for c in LINEAGE_COLUMNS if c in raw.columns]
     gated = raw.select(*RAW_COLUMNS, *lineage)
@@ -97,6 +102,9 @@ def silver_refresh(raw: DataFrame, rules: Sequence[q.Rule], tables: LayerTables,
         observations.append((name, obs))
     stored = overwrite_table(cleaned, tables.cleaned)
     dropped = {name: int(obs.get[name]) for name, obs in observations}
+    if dropped:
+        counts = raw.sparkSession.createDataFrame(list(dropped.items()), "expectation string, dropped_rows long")
+        append_table(counts.withColumn("recorded_at", F.current_timestamp()), tables.dropped)
     return SilverResult(stored, dropped)
 
 

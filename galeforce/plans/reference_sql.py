@@ -364,7 +364,62 @@ SELECT timestamp, site_id, turbine_id, turbine_class, power_output, wind_speed,
 FROM scored WHERE abs(z_score) > COALESCE(anomaly_std, 2.0)"""
 
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
+POWER_RAMPS_SQL = f"""{_CLEANED},
+measured AS (SELECT site_id, turbine_id, timestamp AS t, power_output AS p FROM cleaned WHERE power_output IS NOT NULL),
+scored AS (
+  SELECT *, p - min(p) OVER recent AS rise, max(p) OVER recent - p AS fall FROM measured
+  WINDOW recent AS (PARTITION BY site_id, turbine_id ORDER BY t RANGE BETWEEN INTERVAL 4 HOURS PRECEDING AND CURRENT ROW))
+SELECT site_id, turbine_id, CAST(t AS DATE) AS date, {_r('max(rise)', 4)} AS max_rise_mw, {_r('max(fall)', 4)} AS max_fall_mw
+FROM scored GROUP BY ALL"""
+
+START_STOP_CYCLES_SQL = f"""{_CLEANED},
+states AS (
+  SELECT site_id, turbine_id, timestamp AS t, power_output > 0.5 AS producing,
+    lag(power_output > 0.5) OVER (PARTITION BY site_id, turbine_id ORDER BY timestamp) AS earlier
+  FROM cleaned WHERE power_output IS NOT NULL),
+runs AS (
+  SELECT *, lead(t) OVER (PARTITION BY site_id, turbine_id ORDER BY t) AS ends FROM states
+  WHERE earlier IS NULL OR earlier <> producing),
+months AS (SELECT DISTINCT site_id, turbine_id, CAST(date_trunc('month', t) AS DATE) AS month FROM states)
+SELECT site_id, turbine_id, month, count(*) FILTER (WHERE producing AND earlier IS NOT NULL) AS starts,
+  count(*) FILTER (WHERE NOT producing AND earlier IS NOT NULL AND ends <= t + INTERVAL 2 HOURS) AS short_stops
+FROM months LEFT JOIN (SELECT *, CAST(date_trunc('month', t) AS DATE) AS month FROM runs) USING (site_id, turbine_id, month)
+GROUP BY ALL"""
+
+WAKE_EFFECTS_SQL = f"""WITH {_VALID}, {_DEDUP_VALID}
+SELECT a.site_id, a.turbine_id, b.turbine_id AS other_turbine_id,
+  CAST(floor(a.wind_direction / 30) AS INT) % 12 * 30 AS sector, count(*) AS comparisons,
+  CASE WHEN sum(b.power_output) <> 0 THEN sum(a.power_output) / sum(b.power_output) END AS relative_power
+FROM deduped a JOIN deduped b ON a.site_id = b.site_id AND a.timestamp = b.timestamp AND a.turbine_id <> b.turbine_id
+WHERE a.power_output IS NOT NULL AND b.power_output IS NOT NULL AND a.wind_direction IS NOT NULL
+GROUP BY ALL"""
+
+_MISSING_HOURS = f"""{OUTAGE_EPISODES_SQL.replace('SELECT site_id, turbine_id, h +', ', outages AS (SELECT site_id, turbine_id, h +')}),
+missing AS (SELECT *, unnest(generate_series(outage_start, outage_end - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM outages)"""
+
+SITE_OUTAGES_SQL = f"""{_MISSING_HOURS},
+down AS (SELECT site_id, hour, count(DISTINCT turbine_id) AS n FROM missing GROUP BY ALL)
+SELECT site_id, CAST(hour AS DATE) AS date, max(n) AS max_down, arg_max(hour, n * 1e12 - epoch(hour)) AS peak_start,
+  CAST(sum(n) AS BIGINT) AS turbine_hours_down, max(n) / any_value(fleet) AS share_down
+FROM down JOIN (SELECT site_id, count(DISTINCT turbine_id) AS fleet FROM cleaned GROUP BY ALL) USING (site_id)
+GROUP BY site_id, CAST(hour AS DATE)"""
+
+OUTAGE_LOSSES_SQL = f"""{_MISSING_HOURS},
+hourly AS (SELECT site_id, turbine_id, date_trunc('hour', timestamp) AS hour, avg(power_output) AS mw
+  FROM cleaned WHERE power_output IS NOT NULL GROUP BY ALL),
+estimates AS (
+  SELECT m.site_id, m.turbine_id, m.outage_start, m.hours_missing, m.hour, avg(y.mw) AS mwh
+  FROM missing m LEFT JOIN hourly y ON y.site_id = m.site_id AND y.hour = m.hour AND y.turbine_id <> m.turbine_id
+  GROUP BY ALL)
+SELECT site_id, turbine_id, outage_start, hours_missing, count(mwh) AS hours_estimated, sum(mwh) AS lost_energy_mwh
+FROM estimates GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "power_ramps": POWER_RAMPS_SQL,
+    "start_stop_cycles": START_STOP_CYCLES_SQL,
+    "wake_effects": WAKE_EFFECTS_SQL,
+    "site_outages": SITE_OUTAGES_SQL,
+    "outage_losses": OUTAGE_LOSSES_SQL,
     "dedup_readings": DEDUP_READINGS_SQL,
     "forward_fill": FORWARD_FILL_SQL,
     "backward_fill": BACKWARD_FILL_SQL,

@@ -27,7 +27,7 @@ CSV_OPTIONS = {
 
 _INSTANT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType = READING_SCHEMA,
@@ -117,7 +117,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     trailing carriage return is removed. It is malformed when it does not have
     exactly six fields, or a non-empty field fails its type: an instant written
     exactly ``yyyy-MM-dd HH:mm:ss``, a BIGINT, an INT, then three decimal
-    numbers or ``NaN``. Fields are taken apart by the CSV parser that reads the
+    numbers (``1e2`` is one) or ``NaN``. Fields are taken apart by the CSV parser that reads the
     files, so quotes mean here what they mean there.
     """
     body = _body(F.col("line"))

@@ -14,16 +14,15 @@ FIELDS = ("name", "constraint", "description")
 
 
 def _file_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one rule file in the layout of the rule table, named after the file.
+    """The rows of one rule file in the layout of the rule table, with its path as the rule set.
 
     Each file is read by itself, because its header says where the columns are.
     """
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding="UTF-8")
-    fields = [F.regexp_replace(F.col(c), r"^\s+|\s+$", "") if c in rows.columns else F.lit(None).cast("string")
-              for c in FIELDS]
+    fields = [F.col(c) if c in rows.columns else F.lit(None).cast("string") for c in FIELDS]
     return rows.select(
         F.monotonically_increasing_id().alias("rule_id"),  # a file with quoted line breaks is one partition
-        F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("rule_set"),
+        F.lit(path).alias("rule_set"),
         *[field.alias(c) for field, c in zip(fields, FIELDS)],
     )
 
@@ -31,11 +30,12 @@ def _file_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_rule_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The usable rules of several files: ``rule_file``, ``position`` in it, and the rule's fields.
 
-    Columns bind by header name. Rows without a name or constraint, and rows
+    Files of the same name in different folders stay apart, each with positions of
+    its own. Columns bind by header name. Rows without a name or constraint, and rows
     whose name starts with ``#``, are left out.
     """
     rows = reduce(DataFrame.unionByName, [_file_rows(spark, path) for path in paths])
-    return usable_rules(rows).withColumnRenamed("rule_set", "rule_file")
+    return usable_rules(rows).select(F.regexp_extract("rule_set", "([^/]*)/*$", 1).alias("rule_file"), "position", *FIELDS)
 
 
 def load_rule_file(spark: SparkSession, path: str) -> list[Rule]:
@@ -43,4 +43,4 @@ def load_rule_file(spark: SparkSession, path: str) -> list[Rule]:
 
     Raises ``ValueError`` naming the file when it has no usable rule.
     """
-    return rules_of_set(_file_rows(spark, path), path.rstrip("/").rsplit("/", 1)[-1])
+    return rules_of_set(_file_rows(spark, path), path)

@@ -8,6 +8,8 @@ the days it covers, not by the table's size.
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -45,22 +47,57 @@ def ensure_namespace(spark: SparkSession, table: str, location: str | None = Non
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
-def overwrite_table(df: DataFrame, table: str) -> DataFrame:
+def _parts(table: str) -> tuple[str, str]:
+    namespace, _, name = table.rpartition(".")
+    return f"{namespace}." if namespace else "", name
+
+
+#: Versions that this process has published under each name, oldest first, each with the time it was replaced.
+_published: dict[str, list[tuple[str, float]]] = {}
+
+
+def overwrite_table(df: DataFrame, table: str, keep_seconds: float = 3600) -> DataFrame:
     """Replace the table's rows and schema; creates namespace and table on demand.
 
-    The rows are written to a new table beside the old one, which is replaced
-    only when all of them are stored: if the write fails, the old table stays as
-    it was. Running it again with the same rows leaves the same content.
+    ``table`` is a view of a stored version. All rows are written to a new version
+    first, and then the view is switched to it in one step of the catalog. Readers
+    therefore find a complete table at any time, the old one or the new one, also
+    after a crash at any point. Running it again with the same rows leaves the same
+    content.
+
+    A replaced version stays for readers that have started on it. Once it has been
+    out of use for ``keep_seconds``, the next replacement by the same process drops
+    it. Versions left by other processes are never touched; see
+    :func:`unused_versions`.
+
+    A plain table that already has the name becomes the first version. That is the
+    only replacement in which the name is missing for a moment.
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
-    df.write.format("parquet").saveAsTable(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    namespace, name = _parts(table)
+    version = f"{namespace}{name}_version_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(version)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {table} RENAME TO {namespace}{name}_version_{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
+    now = time.monotonic()
+    made = [(old, min(replaced, now)) for old, replaced in _published.get(table, [])]
+    for old, replaced in made:
+        if now - replaced >= keep_seconds:
+            spark.sql(f"DROP TABLE IF EXISTS {old}")
+    _published[table] = [(old, replaced) for old, replaced in made if now - replaced < keep_seconds] + [(version, math.inf)]
     return spark.table(table)
 
 
+def unused_versions(spark: SparkSession, table: str) -> list[str]:
+    """Stored versions of an overwritten table that its name doesn't lead to, for whoever tidies the storage."""
+    namespace, name = _parts(table)
+    tables = spark.sql(f"SHOW TABLES {'IN ' + namespace[:-1] if namespace else ''} LIKE '{name}_version_*'").collect()
+    current = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    return sorted(namespace + row.tableName for row in tables if row.tableName not in current)
+
+
 #: Files that one write adds to a partition at most.
 FILES_PER_PARTITION = 8
 

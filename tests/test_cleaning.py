@@ -41,9 +41,10 @@ def test_leading_and_trailing_gaps_take_the_nearest_value(spark):
         (5.5, 44.0, 1.0), (5.5, 44.0, 1.0), (5.5, 44.0, 8.0)]
 
 
-def test_inner_gap_takes_the_earlier_value(spark):
-    df = readings(spark, [(0, 1, 10.0, 180.0, 2.0), (1, 1, None, None, None), (2, 1, 12.0, 200.0, 4.0)])
-    assert by_time(cl.impute_missing(df), "wind_speed", "wind_direction", "power_output")[1] == (10.0, 180.0, 2.0)
+def test_each_measure_is_filled_from_its_own_latest_value(spark):
+    df = readings(spark, [(0, 3, 8.5, None, 1.25), (4, 3, None, 45.0, 0.75), (9, 3, 6.5, None, None), (11, 3, None, None, None)])
+    assert by_time(cl.impute_missing(df), "wind_speed", "wind_direction", "power_output") == [
+        (8.5, 45.0, 1.25), (8.5, 45.0, 0.75), (6.5, 45.0, 0.75), (6.5, 45.0, 0.75)]
 
 
 def test_fill_crosses_days_and_long_gaps(spark):

@@ -23,6 +23,8 @@ LINES = [
     '"2025-01-01 05:00:00","7","",,"",\r',
     "2025-02-30 04:00:00,7,1,1,1,1\r",
     "2025-01-01 06:00:00,7,99999999999,1,2,3\r",
+    "2025-01-01 07:00:00,7,1,1e2,2.5E-1,3\r",
+    "2025-01-01 08:00:00,7,1,1e,2,3\r",
 ]
 
 
@@ -39,7 +41,7 @@ def _land(files: dict[str, list[str]]) -> str:
 def test_lenient_read_keeps_rows_and_nulls_bad_fields(spark):
     root = _land({"site_7/group_1/a.csv": LINES, "site_7/group_2/empty.csv": [HEADER]})
     rows = csv.read_csv(spark, root).orderBy("source_file").collect()
-    assert len(rows) == 8
+    assert len(rows) == 10
     by_hour = {r["timestamp"].hour: r for r in rows if r["timestamp"] is not None}
     assert by_hour[1]["wind_speed"] is None
     assert by_hour[2]["power_output"] == 5.0
@@ -88,7 +90,7 @@ def _brute_malformed(lines):
             return bool(re.fullmatch(r"[+-]?\d+", f)) and -(2 ** (bits - 1)) <= int(f) < 2 ** (bits - 1)
 
         def number(f):
-            return f == "NaN" or bool(re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", f))
+            return f == "NaN" or bool(re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", f))
 
         checks = [instant, lambda f: integer(f, 64), lambda f: integer(f, 32), number, number, number]
         if len(fields) != 6 or any(f != "" and not ok(f) for f, ok in zip(fields, checks)):

@@ -54,14 +54,22 @@ def test_recompute_drops_anomalies_that_no_longer_qualify(spark):
     assert spark.table(store.anomalies).filter(F.hour("timestamp") == 9).count() == 0
 
 
-def test_restart_after_stop_ends_where_a_clean_run_ends(spark):
+def test_restart_after_stop_ends_where_a_clean_run_ends(spark, monkeypatch):
     plain = inc.IncrementalTables(tables.fresh_namespace(spark, "inc"))
     retried = inc.IncrementalTables(tables.fresh_namespace(spark, "inc"))
     first = _batch(spark, range(12), lambda h: 1.0, 100)
     second = first.unionByName(_batch(spark, range(12, 30), lambda h: 2.0 + h % 3, 200))
     for store in (plain, retried):
         inc.incremental_run(spark, first, store, ORDER)
-    with pytest.raises(inc.StoppedBeforeCleaned):
-        inc.incremental_run(spark, second, retried, ORDER, stop_before_cleaned=True)
+    upsert = inc.upsert_table
+
+    def breaking_off(rows, table, *args):
+        if table == retried.cleaned:
+            raise InterruptedError
+        return upsert(rows, table, *args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(inc, "upsert_table", breaking_off)
+        inc.incremental_run(spark, second, retried, ORDER)
     assert _counts(inc.incremental_run(spark, second, retried, ORDER)) == _counts(
         inc.incremental_run(spark, second, plain, ORDER))

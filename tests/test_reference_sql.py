@@ -16,7 +16,7 @@ JOB_OF = {"table_scan": jobs.table_scan, "table_overwrite": jobs.table_overwrite
 # Jobs also checked on the data set with nulls, repeats and out-of-range values.
 ODD_SUBSET = ["dedup_readings", "rule_tagging", "clean_repair", "detect_anomalies", "run_audit",
               "turbine_availability", "outage_episodes", "capacity_factors", "power_curve_deviation",
-              "class_limits_refresh"]
+              "class_limits_refresh", "power_ramps", "start_stop_cycles", "wake_effects", "site_outages", "outage_losses"]
 
 
 def _check(spark, data_dir, name):

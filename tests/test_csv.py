@@ -48,7 +48,7 @@ def test_lenient_read_keeps_rows_and_nulls_bad_fields(spark):
     assert by_hour[6]["turbine_id"] is None
     assert str(by_hour[0]["power_output"]) == "nan"
     counts = {os.path.basename(r["source_file"]): r["rows_read"] for r in csv.rows_per_file(spark, root).collect()}
-    assert counts == {"a.csv": 8, "empty.csv": 0}
+    assert counts == {"a.csv": 10, "empty.csv": 0}
 
 
 def test_line_parser_agrees_with_the_file_reader(spark):

@@ -17,20 +17,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.llm.common import map_arrow, mixed, offsets_of, shingle_hashes, string_hashes, text_slices, words_of
+from galeforce.llm.common import (
+    map_arrow,
+    offsets_of,
+    shingle_hashes,
+    stored,
+    string_hashes,
+    text_slices,
+    words_of,
+)
 
 SLICE_BYTES = 4 << 20
 #: Base of the rolling hashes.
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Characters of scripts without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 #: Characters of benchmark text that travel to the executors at once.
 PART_CHARS = 16 << 20
 
-FOUND = ("doc_id long, contaminated boolean, coverage double, item_id long, "
+FOUND = ("row long, doc_id long, contaminated boolean, coverage double, item_id long, "
          "tiles array<struct<doc_word:int,item_word:int,words:int>>")
 
 
 def plain_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in lower case without punctuation, with the texts' offsets."""
+    """Hashes of the words in lower case without punctuation, with the texts' offsets.
+
+    In scripts that don't part words by spaces, each character is a word.
+    """
+    if pc.any(pc.match_substring_regex(text, UNSPACED)).as_py():
+        text = pc.replace_substring_regex(text, UNSPACED, r" \0 ")
     distinct, codes, offsets = words_of(text)
     plain = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\p{L}\p{N}]+", "")
     keep = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[codes]
@@ -91,39 +106,70 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[in
     return tiles
 
 
+def seeds_of(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the runs of ``size`` words of each text, whole shorter texts included, and whose they are."""
+    runs, run_at = shingle_hashes(words, offsets, size)
+    order = np.argsort(runs, kind="stable")
+    return runs[order], np.repeat(np.arange(len(offsets) - 1), np.diff(run_at))[order]
+
+
 def compare(docs: DataFrame, items: pa.Table, coverage: float, seed: int, least: int) -> DataFrame:
     """Find the benchmark text of ``items`` that each document covers best."""
     words, offsets = plain_words(items.column("text").combine_chunks())
-    numbers = items.column("item_id").to_numpy()
-    seeds, seed_at = shingle_hashes(words, offsets, seed)
-    order = np.argsort(seeds, kind="stable")
-    seeds, owner = seeds[order], np.repeat(np.arange(len(numbers)), np.diff(seed_at))[order]
+    numbers, sizes = items.column("item_id").to_pylist(), np.diff(offsets)
+    # Texts of fewer words than a seed are looked for with seeds of their own length.
+    seeds = []
+    for size in sorted({*np.minimum(sizes[sizes > 0], seed).tolist()}):
+        own = np.flatnonzero(np.minimum(sizes, seed) == size)
+        at = offsets_of(sizes[own])
+        part = np.concatenate([words[offsets[o]:offsets[o + 1]] for o in own])
+        runs, owner = seeds_of(part, at, size)
+        seeds.append((size, runs, own[owner]))
+
+    def candidates(own: np.ndarray, own_at: np.ndarray) -> dict[int, set[int]]:
+        """For each document the benchmark texts that it shares a seed with."""
+        found: dict[int, set[int]] = {}
+        counts = np.diff(own_at)
+        for size, known, owner in seeds:
+            rows = np.flatnonzero(counts >= size)
+            runs, run_at = shingle_hashes(own, own_at, size)
+            first, last = np.searchsorted(known, runs, "left"), np.searchsorted(known, runs, "right")
+            hits = np.flatnonzero(last > first)
+            hit_row = np.searchsorted(run_at, hits, "right") - 1
+            long_enough = np.isin(hit_row, rows)
+            for r, a, b in zip(hit_row[long_enough].tolist(), first[hits[long_enough]], last[hits[long_enough]]):
+                found.setdefault(r, set()).update(owner[a:b].tolist())
+        return found
+
+    def reaching(doc: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Those of the chosen texts that have enough of their words in the document."""
+        ends = offsets_of(sizes[chosen])
+        at = np.arange(ends[-1]) + np.repeat(offsets[chosen] - ends[:-1], sizes[chosen])
+        shared = np.add.reduceat(np.isin(words[at], doc).astype(np.int64), ends[:-1])
+        return chosen[shared >= coverage * sizes[chosen]]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text in text_slices(batches, SLICE_BYTES):
             own, own_at = plain_words(text)
-            runs, run_at = shingle_hashes(own, own_at, seed)
-            first, last = np.searchsorted(seeds, runs, "left"), np.searchsorted(seeds, runs, "right")
-            hits = np.flatnonzero(last > first)
-            row = np.searchsorted(run_at, hits, "right") - 1
-            pairs = {(r, o) for r, a, b in zip(row.tolist(), first[hits], last[hits]) for o in owner[a:b].tolist()}
             best: dict[int, tuple] = {}
-            for r, o in sorted(pairs):
-                item = words[offsets[o]:offsets[o + 1]]
-                tiles = greedy_tiles(item, own[own_at[r]:own_at[r + 1]], min(least, len(item)))
-                share = sum(t[2] for t in tiles) / len(item)
-                if r not in best or share > best[r][0]:
-                    best[r] = (share, int(numbers[o]), tiles)
+            for r, chosen in candidates(own, own_at).items():
+                doc = own[own_at[r]:own_at[r + 1]]
+                for o in reaching(doc, np.array(sorted(chosen))).tolist():
+                    item = words[offsets[o]:offsets[o + 1]]
+                    tiles = greedy_tiles(item, doc, min(least, len(item)))
+                    share = sum(t[2] for t in tiles) / len(item)
+                    if r not in best or share > best[r][0]:
+                        best[r] = (share, numbers[o], tiles)
             found = [best.get(r, (0.0, None, [])) for r in range(len(text))]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "contaminated": [x[0] >= coverage for x in found],
+                "row": batch.column(0), "doc_id": batch.column(1), "contaminated": [x[0] >= coverage for x in found],
                 "coverage": pa.array([x[0] for x in found], pa.float64()),
                 "item_id": pa.array([x[1] for x in found], pa.int64()),
                 "tiles": pa.array([[dict(zip(("doc_word", "item_word", "words"), t)) for t in x[2]] for x in found],
                                   pa.list_(pa.struct([(n, pa.int32()) for n in ("doc_word", "item_word", "words")]))),
             })
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), find, FOUND)
+    return map_arrow(docs.select("row", F.col("doc_id").cast("long"), "text"), find, FOUND)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, seed: int = 5,
@@ -132,26 +178,33 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
 
     A document is contaminated if tiles of at least ``least`` words cover
     ``coverage`` of a text's words. Words are compared in lower case without
-    punctuation. Only texts that share ``seed`` words in a row are compared; a
-    benchmark text of fewer words matches documents of just these words.
+    punctuation. Texts that share ``seed`` words in a row and enough single words
+    to reach ``coverage`` are compared in full. A benchmark text of fewer words must
+    stand in the document as a whole.
 
     The benchmark travels to the executors in parts of bounded size, and each
     part is compared with all documents. NULL and empty texts, in either table,
-    match nothing. Of equally covered texts the first in item_id order counts.
-    Rows that repeat a doc_id are judged each by their own text.
+    match nothing. Of equally covered texts the first in item_id order counts, one
+    without an item_id last. Every row is judged by its own text, also where rows
+    repeat a doc_id or have none. Other columns are ignored.
 
-    Returns ``doc_id``, ``contaminated``, ``coverage``, ``item_id`` (NULL without
-    a shared run) and ``tiles`` (places counted in words).
+    Returns ``doc_id``, ``contaminated``, ``coverage``, ``item_id`` (NULL where no
+    text was compared) and ``tiles`` (places counted in words).
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, -(-chars // PART_CHARS))
+    docs = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    if parts > 1:
+        docs = stored(docs, "numbered-documents")  # each part must see the same numbers
     results = []
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        results.append(compare(docs, own.orderBy("item_id", "text").toArrow(), coverage, seed, least))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy(F.col("item_id").asc_nulls_last(), "text")
+        result = compare(docs, own.toArrow(), coverage, seed, least)
+        results.append(stored(result, "overlaps") if parts > 1 else result)
     if parts == 1:
-        return results[0]
-    rank = F.struct("coverage", -F.col("item_id"))
+        return results[0].drop("row")
+    rank = F.struct("coverage", F.col("item_id").isNotNull(), -F.col("item_id"))
     both = reduce(DataFrame.unionByName, results)
-    return both.groupBy("doc_id").agg(F.max_by(F.struct(*both.columns[1:]), rank).alias("best")).select("doc_id", "best.*")
+    best = both.groupBy("row").agg(F.max_by(F.struct(*both.columns[1:]), rank).alias("best"))
+    return best.select("best.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -26,13 +27,14 @@ class Encoder:
 
     A byte-pair tokenizer never joins a character with a white-space character
     that follows it, so the ids of a text are those of its space-led words one
-    after the other. Texts with a space after other white space are encoded
-    whole. Known words are found by a 64-bit hash.
+    after the other. Texts with a space after other white space, or with one of the
+    tokenizer's special tokens, are encoded whole. Known words are found by a 64-bit hash.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([SPACE_RUN, *special])
         self.forget()
 
     def forget(self) -> None:
@@ -72,7 +74,7 @@ class Encoder:
         """Ids of all texts in one array, ``end`` after each, with the texts' offsets."""
         if len(self.hashes) > REMEMBERED:
             self.forget()
-        runs = pc.match_substring_regex(text, SPACE_RUN)
+        runs = pc.match_substring_regex(text, self.whole)
         words = pc.split_pattern(pc.if_else(runs, "", text), " ")
         row_at = offsets_of(pc.list_value_length(words).to_numpy(zero_copy_only=False))
         flat = words.flatten()

@@ -23,7 +23,7 @@ from galeforce.llm.quality import score_quality, train_quality
 from galeforce.llm.token_files import token_round_trip
 from galeforce.llm.url_rules import judge_urls
 
-ODD = [None, "", " \t\n ", "one", "  two  spaces \n here", "ÄÖ é 漢字   x", "<|endoftext|> a", "word " * 30_000]
+ODD = [None, "", " \t\n ", "one", "  two  spaces \n here", "ÄÖ é 漢字   x", "<|endoftext|> a", "a <|endoftext|> b<|endoftext|>", "word " * 30_000]
 
 
 def invented_words(rng, n):
@@ -109,7 +109,6 @@ def test_token_files_round_trip(documents):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     got, start = rows_of(token_round_trip(documents(ODD), tokenizer("byte_bpe_50k.json"), 0, 64), "doc_id"), 0
     for i, text in enumerate(ODD):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -121,7 +120,6 @@ def test_packed_pieces_join_to_the_documents(documents):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    plain.encode_special_tokens = True
     rows = pack_documents(documents(ODD), tokenizer("word_bpe_49k.json"), 2).collect()
     assert len({r.sequence_id for r in rows}) == len(rows) and {r.offset for r in rows} == {0}
     for i, text in enumerate(ODD):

@@ -8,6 +8,7 @@ as negatives, less what the good ones among them must have cost, never under 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -71,6 +72,28 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return QualityModel(mean, scale, *weights)
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray, folds: int = 4, seed: int = 7) -> float:
+    """Share of good text among the unlabelled, estimated without any bad example.
+
+    Each fold is ranked by a model fitted to the others, on the scale of the fold's
+    positives: a share ``1 - c`` of them lies above ``c``. Good unlabelled texts lie
+    there as often, so the unlabelled ones above ``c`` show the prior wherever few
+    bad ones are among them. The bound on the estimate's error says where to look.
+    """
+    rng = np.random.default_rng(seed)
+    parts = [rng.permutation(len(x)) % folds for x in (positive, unlabelled)]
+    ranks = np.zeros(len(unlabelled))
+    for fold in range(folds):
+        (p, known), (u, rest) = ((x[part == fold], x[part != fold]) for x, part in zip((positive, unlabelled), parts))
+        if len(p) and len(u) and len(known) and len(rest):
+            model = fit(known, rest, 0.5, steps=300)
+            ranks[parts[1] == fold] = np.searchsorted(np.sort(model.score(p)), model.score(u), "right") / len(p)
+    error = sum((math.log(40) / 2 / len(x)) ** 0.5 for x in (positive, unlabelled))
+    shares = [((ranks > c).mean(), 1 - c) for c in np.linspace(0, 0.9, 91)]
+    above, expected = min(shares, key=lambda x: (x[0] + error) / x[1])
+    return float(np.clip(above / expected, 0.01, 0.99))
+
+
 def sampled_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
     """Features of the documents with the given ids, a bounded number."""
 
@@ -87,18 +110,16 @@ def sampled_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> QualityModel | None:
     """Fit a model from trusted positives and unlabelled text.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 is good). At most ``sample``
-    positives and as many unlabelled documents, chosen by a hash of their ids, go
-    into the fit. The class prior is the share of good documents among the labels.
-    None if there is no positive or no document.
+    ``labels`` has ``doc_id`` and ``quality``; only rows with quality 1, the trusted
+    ones, are read. At most ``sample`` positives and as many unlabelled documents,
+    chosen by a hash of their ids, go into the fit. None if there is no positive or
+    no document.
     """
     order = F.xxhash64("doc_id")
-    known = labels.where("quality is not null and doc_id is not null")
-    prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    trusted = known.where("quality = 1").select("doc_id").orderBy(order).limit(sample)
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").orderBy(order).limit(sample)
     anything = docs.where("doc_id is not null").select("doc_id").orderBy(order).limit(sample)
     positive, unlabelled = (sampled_features(docs, ids) for ids in (trusted, anything))
-    return fit(positive, unlabelled, prior) if len(positive) and len(unlabelled) else None
+    return fit(positive, unlabelled, class_prior(positive, unlabelled)) if len(positive) and len(unlabelled) else None
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Candidates are keys of known formats, every value assigned to the name of a
-credential, and every long run of letters, digits and ``+/_-`` with a digit in it.
-A forest judges them by their context, length and character transitions, how much
-of them dictionary words cover, the document's path and the neighbouring words.
-Keys of known formats are secrets wherever they stand.
+credential, and every run of letters, digits and ``+/_-`` with a digit in it. A
+forest judges them by their length and character transitions, how much of them
+dictionary words cover, the document's path and the neighbouring words. It learns
+from reviewed findings, or from what the context says where there are none. Keys of
+known formats are secrets wherever they stand.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -20,11 +22,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.llm.common import map_arrow, text_slices
+from galeforce.llm.common import map_arrow, stored, text_slices
+from galeforce.llm.vectors import hashed_sample
 
 SLICE_BYTES = 4 << 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]*[0-9][A-Za-z0-9+/_-]*")
-SHORTEST = 12
 #: Keys that their form alone gives away.
 KNOWN = re.compile(
     r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"
@@ -48,6 +50,8 @@ PLACEHOLDER = re.compile(r"(?i)(.)\1*|none|null|nil|true|false|undefined|\[?reda
 LETTERS = re.compile(r"[A-Za-z]{3,}")
 CLASSES = {**dict.fromkeys("0123456789", 0), **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 1),
            **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 2)}
+#: Features that describe the value itself; the others describe what is around it.
+FORM = 7
 FINDING = ("doc_id long, start int, length int, secret string, assigned boolean, known boolean, "
            "features array<double>")
 
@@ -69,10 +73,13 @@ def assigned_values(text: str) -> Iterator[tuple[int, int, bool]]:
 
 
 def candidate_places(text: str) -> list[tuple[int, int, bool, bool]]:
-    """Start and end of each candidate, whether it is assigned to a credential's name, and of a known format."""
+    """Start and end of each candidate, whether it is assigned to a credential's name, and of a known format.
+
+    Values that stand for a secret kept elsewhere, or for none, are no candidates.
+    """
     places = [(a, b, real, False) for a, b, real in assigned_values(text)]
     places += [(*x.span(), False, True) for x in KNOWN.finditer(text)]
-    sure: list[tuple[int, int, bool, bool]] = []
+    sure: list[tuple[int, int, bool, bool]] = []  # neither flag: a value that is none
     for a, b, assigned, known in sorted(places):
         if sure and a < sure[-1][1]:  # a key inside a longer value
             first, last, *flags = sure.pop()
@@ -81,17 +88,15 @@ def candidate_places(text: str) -> list[tuple[int, int, bool, bool]]:
     out, i = [], 0
     for found in CANDIDATE.finditer(text):
         a, b = found.span()
-        if b - a < SHORTEST:
-            continue
         while i < len(sure) and sure[i][1] <= a:
             i += 1
         if i == len(sure) or sure[i][0] >= b:
             out.append((a, b, False, False))
-    return sorted(sure + out)
+    return sorted([x for x in sure if x[2] or x[3]] + out)
 
 
 def describe(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
-    """Numbers for the forest: form, transitions, dictionary coverage, neighbours and path."""
+    """Numbers for the forest: form, transitions and dictionary coverage, then neighbours and path."""
     n = len(value)
     kinds = [CLASSES.get(c, 3) for c in value]
     changes = Counter(zip(kinds, kinds[1:]))
@@ -118,8 +123,7 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
                 for at, end, assigned, known in candidate_places(text):
                     value = text[at:end]
                     features = describe(value, text[max(0, at - 60):at], text[end:end + 1], path or "", dictionary)
-                    rows.append((doc_id, at, end - at, value, assigned, known,
-                                 [float(assigned), float(known), *features]))
+                    rows.append((doc_id, at, end - at, value, assigned, known, features))
             columns = zip(*rows) if rows else [[]] * 7
             types = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
@@ -129,54 +133,67 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 
 
 def common_words(docs: DataFrame, most: int = 50_000) -> frozenset[str]:
-    """The most frequent words of all documents."""
+    """The most frequent words of all documents, at most ``most``.
+
+    Words are ranked in steps of about 9 % of their frequency, so that neither the
+    driver nor a single task gets more words than needed. The last step counts only
+    if all of it fits.
+    """
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"))).alias("word"))
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
-    return frozenset(row.word for row in rows)
+    counts = stored(words.groupBy("word").count().withColumn("step", F.floor(F.log2("count") * 8)), "word-counts")
+    steps = counts.groupBy("step").agg(F.count("word").alias("words")).orderBy(F.desc("step")).collect()  # some hundreds
+    totals = zip(steps, accumulate(row.words for row in steps))
+    least = min((row.step for row, total in totals if total <= most), default=None)
+    return frozenset(row.word for row in counts.where(F.col("step") >= F.lit(least)).select("word").collect())
 
 
 def findings_from_context(candidates: DataFrame) -> DataFrame:
     """Labelled findings where no reviewed ones exist.
 
     Keys of known formats and values assigned to a credential's name are taken for
-    secrets, everything else for false positives.
+    secrets, everything else for false positives. Each finding counts twice, with
+    its neighbours and without them, so that the forest also learns to judge a value
+    by its form alone.
     """
-    real = F.col("assigned") | F.col("known")
-    return candidates.select("doc_id", "start", "features", real.cast("double").alias("label"))
+    findings = candidates.select("doc_id", "start", "features", (F.col("assigned") | F.col("known")).cast("double").alias("label"))
+    alone = F.concat(F.slice("features", 1, FORM), F.array_repeat(F.lit(0.0), F.size("features") - FORM))
+    return findings.unionByName(findings.withColumn("features", alone))
+
+
+def findings_from_reviews(candidates: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Labelled findings from reviewed ones: ``doc_id``, ``start`` and ``is_secret``."""
+    label = F.col("is_secret").cast("double").alias("label")
+    return candidates.select("doc_id", "start", "features").join(reviews.select("doc_id", "start", label), ["doc_id", "start"])
 
 
 def train_forest(findings: DataFrame, sample: int = 20_000) -> RandomForestClassificationModel | None:
-    """Fit the forest to at most ``sample`` labelled findings; None unless both labels occur.
+    """Fit the forest to about ``sample`` labelled findings at most; None unless both labels occur.
 
-    ``findings`` has ``features`` and ``label`` (1.0 for a secret). Half of the
-    sample at most comes from either label. Other columns only help to spread
-    findings with equal features over tasks.
+    ``findings`` has ``doc_id``, ``start``, ``features`` and ``label`` (1.0 for a
+    secret). About half of the sample at most comes from either label.
     """
-    order = F.xxhash64(*findings.columns)
-    parts = [findings.where(F.col("label") == label).orderBy(order).limit(sample // 2) for label in (0.0, 1.0)]
+    parts = [hashed_sample(findings.where(F.col("label") == label), ["doc_id", "start"], sample // 2) for label in (0.0, 1.0)]
     if any(part.isEmpty() for part in parts):
         return None
     rows = parts[0].unionByName(parts[1]).withColumn("vector", array_to_vector("features"))
-    # With all features at every split, no tree has to judge a rare form of secret without its context.
-    return RandomForestClassifier(featuresCol="vector", numTrees=20, maxDepth=6, featureSubsetStrategy="all",
-                                  seed=7).fit(rows)
+    return RandomForestClassifier(featuresCol="vector", numTrees=30, maxDepth=8, seed=7).fit(rows)
 
 
 def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
     """Every candidate with its chance of being a secret.
 
     Texts that are NULL, empty or without a candidate give no row; a secret that
-    stands in a text twice gives two. Keys of known formats are certain. Without a
-    forest, assigned values count as secrets.
+    stands in a text twice gives two, and so does a row that is repeated. Without a
+    forest, assigned values have a probability of 1 and all others one of 0.
 
     Returns ``doc_id``, ``start`` and ``length`` (in characters), ``secret``,
-    ``probability`` and ``is_secret``.
+    ``probability``, which is the forest's, and ``is_secret``: a probability of at
+    least 0.5, or a known format.
     """
     if forest is None:
         judged = candidates.withColumn("probability", F.col("assigned").cast("double"))
     else:
         judged = forest.transform(candidates.withColumn("vector", array_to_vector("features")))
         judged = judged.withColumn("probability", vector_to_array("probability")[1])
-    judged = judged.withColumn("probability", F.when(F.col("known"), 1.0).otherwise(F.col("probability")))
     return judged.select("doc_id", "start", "length", "secret", "probability",
-                         (F.col("probability") >= 0.5).alias("is_secret"))
+                         ((F.col("probability") >= 0.5) | F.col("known")).alias("is_secret"))

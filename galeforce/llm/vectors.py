@@ -32,7 +32,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1) if len(lists) else np.zeros((0, 0))
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+def hashed_sample(rows: DataFrame, key: str | list[str], size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer, chosen by a hash of ``key``."""
     share = size / max(1, rows.count())
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else rows
+    return rows.where(F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key)), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else rows

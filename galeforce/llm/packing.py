@@ -33,7 +33,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, longest: int = 409
     ``tokenizer`` is the path of a tokenizers file, which every executor can
     read; ``end`` is the id after each document. ``longest`` must be a power of
     two. A NULL or empty text gives one sequence with the end id alone. Columns
-    other than ``doc_id`` and ``text`` are ignored.
+    other than ``doc_id`` and ``text`` are ignored, and each row is cut by itself,
+    repeated ones too.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence,
@@ -62,6 +63,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, longest: int = 409
                          "tokens")
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences as Parquet, one folder for each length."""
+def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
+    """Write sequences as Parquet, one folder for each length, and return the stored rows.
+
+    A batch of one length reads one folder.
+    """
     sequences.write.partitionBy("length").parquet(path)
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in sequences.schema]
+    return sequences.sparkSession.read.schema(", ".join(kept)).parquet(path)

@@ -20,6 +20,7 @@ from galeforce.llm.html_text import extract_main_text
 from galeforce.llm.lexical_search import search_documents
 from galeforce.llm.quality import score_quality, train_quality
 from galeforce.llm.vector_search import nearest_neighbours
+from galeforce.session import scratch_path
 
 #: Action, host and path of the URL rules in force.
 URL_RULES = [
@@ -80,8 +81,9 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of a power of two of tokens, and describe each piece."""
-    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2)
+    """Pack all documents into sequences of a power of two of tokens, store them by length, and describe each piece."""
+    sequences = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2)
+    packed = packing.write_buckets(sequences, scratch_path(spark, "sequences"))
     return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

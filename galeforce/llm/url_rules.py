@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Parts of the table that are swept on their own; each sees all rules.
+#: Least number of parts of the table that are swept on their own, and URLs in each of more parts. Each sees all rules.
 SWEEPS = 200
+SWEPT_AT_ONCE = 1_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -76,15 +77,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = rules.withColumn("rule", F.concat("host", "path"))
     lengths = rules.agg(F.sort_array(F.collect_set(F.length("path"))).alias("lengths"))  # one row, a few numbers
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    sweeps = max(SWEEPS, pages.count() // SWEPT_AT_ONCE)
     points = (
         urls.withColumn("row", F.monotonically_increasing_id())
-        .withColumn("sweep", F.pmod(F.xxhash64("row"), F.lit(SWEEPS)))
+        .withColumn("sweep", F.pmod(F.xxhash64("row"), F.lit(sweeps)))
         .join(F.broadcast(lengths))
         .withColumn("size", F.explode_outer(F.filter("lengths", lambda n: n <= F.length("path"))))
         .select("sweep", sort_key(F.expr("left(path, coalesce(size, 0))"), F.col("host")).alias("key"),
                 F.lit(2).alias("turn"), no_rule(), "row", "page_id", "host", "path")
     )
-    events = rule_events(rules).withColumn("sweep", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SWEEPS - 1).cast("long"))))
+    events = rule_events(rules).withColumn("sweep", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sweeps - 1).cast("long"))))
     sweep = Window.partitionBy("sweep").orderBy("key", "turn")
     open_rule = F.last(F.when(F.col("turn") < 2, F.col("top")), ignorenulls=True).over(sweep)
     swept = points.unionByName(events, allowMissingColumns=True).withColumn("top", open_rule).where("turn = 2")

@@ -160,6 +160,22 @@ def append_table(df: DataFrame, table: str, batch_tag: str | None = None) -> Non
     spark.catalog.refreshTable(table)
 
 
+def batch_partition(batch_tag: str) -> str:
+    """The SQL that names a batch's partition."""
+    text = batch_tag.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION ({INGEST_BATCH} = '{text}')"
+
+
+def clear_batch(spark: SparkSession, table: str, batch_tag: str) -> None:
+    """Leave a batch without rows, where an attempt that broke off may have written some."""
+    if spark.table(table).where(F.col(INGEST_BATCH) == batch_tag).isEmpty():
+        return
+    nothing = spark.createDataFrame([], spark.table(table).drop(INGEST_BATCH).schema)
+    spark.sql(f"INSERT OVERWRITE {table} {batch_partition(batch_tag)} SELECT * FROM {{nothing}}",
+              nothing=nothing)
+    spark.catalog.refreshTable(table)
+
+
 def _keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

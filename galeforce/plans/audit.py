@@ -59,12 +59,13 @@ def run_audit(raw: DataFrame, rules: Sequence[q.Rule], spec: SeriesSpec = READIN
     )
     plain = cleaned.drop("_was_null", "_capped")
     daily = sm.daily_summary(plain, spec).agg(F.count(F.lit(1)).alias("daily_rows"))
-    flagged = an.detect_anomalies(plain, spec)
-    found = flagged.agg(F.count(F.lit(1)).alias("anomalies"))
-    series = an.anomaly_summary(flagged, spec).agg(F.count(F.lit(1)).alias("anomaly_series"))
+    found = an.anomaly_summary(an.detect_anomalies(plain, spec), spec).agg(
+        F.coalesce(F.sum("anomaly_count"), F.lit(0)).alias("anomalies"),
+        F.count(F.lit(1)).alias("anomaly_series"),
+    )
 
     counts = {**gate.first().asDict(), **work.first().asDict(), **daily.first().asDict(),
-              **found.first().asDict(), **series.first().asDict()}
+              **found.first().asDict()}
     counts["valid"] = counts["input"] - counts["quarantined"]
     counts["duplicates_removed"] = counts["valid"] - counts["cleaned"]
     return raw.sparkSession.createDataFrame([(s, int(counts[s])) for s in STAGES], "stage string, row_count bigint")

@@ -96,9 +96,14 @@ def detect_anomalies(df: DataFrame, spec: SeriesSpec = READINGS, threshold: floa
     The comparison is strict and on the rounded score. ``deviation_mw`` uses the
     unrounded daily mean; the published mean and deviation are rounded.
     """
-    scored = daily_zscore(df, spec)
+    return exceeding(attach_daily_baseline(df, spec), spec, threshold, context)
+
+
+def exceeding(based: DataFrame, spec: SeriesSpec = READINGS, threshold: float | Column = 2.0,
+              context: tuple[str, ...] = ("wind_speed",)) -> DataFrame:
+    """:func:`detect_anomalies` for readings that carry their daily baseline already."""
     x = F.col(spec.target)
-    return scored.filter(F.abs(F.col("z_score")) > threshold).select(
+    return based.withColumn("z_score", z_score_column(spec)).filter(F.abs(F.col("z_score")) > threshold).select(
         spec.time,
         *spec.series,
         spec.target,

@@ -13,8 +13,9 @@ bounded by the sensor's sampling rate, not by the size of the data set, and
 * Capping needs each series' mean and sample deviation over all of its rows.
   They are merged from per-bucket moments (count, mean, M2) on the small table,
   the numerically stable way, and joined back on the bucket key.
-* De-duplication is a grouped aggregate on the natural key, so exact copies
-  and re-ingests collapse map-side before the shuffle.
+* De-duplication alone is a grouped aggregate on the natural key, so exact copies
+  and re-ingests collapse map-side before the shuffle. Before filling it runs
+  inside the buckets instead, so the readings are shuffled once for both.
 
 The bucket key is a non-null struct whose equality treats NULL fields as equal,
 so a NULL turbine id or NULL day is a bucket of its own and joins need no
@@ -47,21 +48,32 @@ def dedup_latest(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str
     greatest source file, then greatest source line). NULL key parts group
     together. Remaining ties are rows equal in the order columns; the greatest
     whole row wins, so the result is deterministic.
+
+    A frame with bucket columns is grouped inside its buckets, without a shuffle
+    if it is partitioned by them.
     """
-    keys = list(spec.key)
+    keys, derived = list(spec.key), {}
+    if BUCKET in df.columns:
+        keys = [BUCKET, spec.time]
+        derived = {c: F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY, SLICE)}
     order = [c for c in (order if order is not None else spec.lineage) if c in df.columns]
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    rest = [c for c in df.columns if c not in keys and c not in order and c not in derived]
     if not order and not rest:
         return df.dropDuplicates(keys)
     packed = F.struct(*[F.col(c) for c in order + rest])
     return (
         df.groupBy(*keys)
         .agg(F.max(packed).alias("_latest"))
-        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
+        .select(*keys, *derived.values(), *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
         .select(*df.columns)
     )
 
 
+def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str] | None = None) -> DataFrame:
+    """:func:`dedup_latest` for a frame that is filled next: partitioned by its buckets, whose columns stay."""
+    return dedup_latest(with_bucket(df, spec).repartition(BUCKET), spec, order)
+
+
 def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Add the UTC day and the (series, day) bucket key, unless already present."""
     if BUCKET in df.columns:
@@ -290,10 +302,10 @@ def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float | Column = 3.
     ``keep`` names further columns of the surviving copy to keep; ``n_std`` may
     be an expression over them, for widths that differ between readings.
     """
-    latest = dedup_latest(df, spec, order)
+    latest = dedup_in_buckets(df, spec, order)
     if repair:
         latest = nullify_out_of_range(latest)
-    b = with_bucket(latest.select(*spec.reading_columns, *keep), spec)
+    b = latest.select(*spec.reading_columns, *keep, DAY, SLICE, BUCKET)
     out = fill_bucketed(b, spec, "impute", n_std=n_std)
     return out if keep_bucket else drop_bucket(out)
 

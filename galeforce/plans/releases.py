@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galeforce.operators import anomalies as an
 from galeforce.operators import summaries as sm
+from galeforce.operators.cleaning import drop_bucket
+from galeforce.session import scratch_path
 from galeforce.sources.tables import INGEST_BATCH, append_table, ensure_namespace
 from galeforce.spec import READINGS, SeriesSpec
 
 
 def gold_tables(cleaned: DataFrame, spec: SeriesSpec = READINGS) -> dict[str, DataFrame]:
-    """The four published tables of one run over cleaned readings."""
-    anomalies = an.detect_anomalies(cleaned, spec).checkpoint()
+    """The four published tables of one run over cleaned readings.
+
+    The readings are computed once, with their daily baseline, and stored in the
+    shared folder. All four tables are read from there.
+    """
+    path = scratch_path(cleaned.sparkSession, "release-readings")
+    drop_bucket(an.attach_daily_baseline(cleaned, spec)).write.parquet(path)
+    based = cleaned.sparkSession.read.parquet(path)
+    anomalies = an.exceeding(based, spec)
     return {
-        "gold_daily_summary": sm.daily_summary(cleaned, spec),
-        "gold_overall_summary": sm.overall_summary(cleaned, spec),
+        "gold_daily_summary": sm.daily_summary(based, spec),
+        "gold_overall_summary": sm.overall_summary(based, spec),
         "gold_anomalies": anomalies,
         "gold_anomaly_summary": an.anomaly_summary(anomalies, spec),
     }

@@ -78,3 +78,11 @@ def test_a_dense_day_is_spread_over_many_tasks_when_sliced(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks >= 3
+
+
+def test_the_tables_of_a_release_do_not_repeat_the_cleaning(spark, small_dir):
+    from galeforce.plans.releases import gold_tables
+
+    tables = gold_tables(jobs.cleaned(spark, small_dir, keep_bucket=True))
+    for name, rows in tables.items():
+        assert "Window" not in rows._jdf.queryExecution().executedPlan().toString(), name

@@ -1,8 +1,7 @@
 """How a series' output moves: ramps, starts and stops, and the comparison with its neighbours.
 
 A single dense series may hold a large share of all rows, so the work on readings is
-partitioned by series and UTC day. Only a small table of days and changes is ordered
-per series.
+partitioned by series and UTC day. Only a small table of days is ordered per series.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions import round_half_up, utc_day
+from galeforce.operators.cleaning import BUCKET, DAY, SLICE, with_bucket
 from galeforce.spec import READINGS, SeriesSpec
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -45,21 +45,42 @@ def start_stop_cycles(cleaned: DataFrame, spec: SeriesSpec = READINGS, producing
     A run is a longest sequence of readings that all produce or all don't. It lasts
     until the next run begins and counts in the month in which it began. The first
     run of a series counts in neither figure, and its last one is no short stop.
+
+    Runs that begin and end within a bucket are counted there. Only one row for each
+    bucket is ordered per series, for the runs that begin or end at its edges.
     """
-    states = _measured(cleaned, spec).select(
-        *spec.series, spec.time, utc_day(spec.time).alias("_day"), (F.col(spec.target) > producing_above).alias("_on"))
-    in_day = F.lag("_on").over(Window.partitionBy(*spec.series, "_day").orderBy(spec.time))
-    # Each day's first reading and every change: enough to know the state before any of them.
-    marks = states.withColumn("_before", in_day).where("_before is null or _before != _on").drop("_before")
-    in_order = Window.partitionBy(*spec.series).orderBy(spec.time)
-    marks = marks.withColumn("_before", F.lag("_on").over(in_order)).withColumn(
-        "_begins", F.col("_before").isNull() | (F.col("_before") != F.col("_on")))
-    next_run = F.min(F.when(F.col("_begins"), F.col(spec.time))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    runs = marks.withColumn("_micros", F.unix_micros(next_run) - F.unix_micros(spec.time))
-    known = F.col("_begins") & F.col("_before").isNotNull()
-    return runs.groupBy(*spec.series, F.trunc(spec.time, "month").alias("month")).agg(
-        F.count_if(known & F.col("_on")).alias("starts"),
-        F.count_if(known & ~F.col("_on") & (F.col("_micros") <= short_hours * MICROS_PER_HOUR)).alias("short_stops"))
+    time, on = F.col(spec.time), F.col("_on")
+
+    def short(begin: Column, end: Column) -> Column:
+        return F.coalesce(F.unix_micros(end) - F.unix_micros(begin) <= short_hours * MICROS_PER_HOUR, F.lit(False))
+
+    states = with_bucket(_measured(cleaned, spec), spec).select(BUCKET, spec.time, (F.col(spec.target) > producing_above).alias("_on"))
+    in_order = Window.partitionBy(BUCKET).orderBy(spec.time)
+    # A bucket's first reading and every change in it.
+    marks = states.withColumn("_before", F.lag("_on").over(in_order)).where("_before is null or _before != _on")
+    marks = marks.withColumn("_next", F.lead(spec.time).over(in_order))
+    change = F.col("_before").isNotNull()
+    edges = marks.groupBy(BUCKET).agg(
+        F.min(time).alias("_first"), F.min_by(on, time).alias("_first_on"), F.max_by(on, time).alias("_last_on"),
+        F.min(F.when(change, time)).alias("_change"), F.max(F.when(change, time)).alias("_last_change"),
+        F.count_if(change & on).alias("_starts"), F.count_if(change & ~on & short(time, F.col("_next"))).alias("_short"))
+    edges = edges.select("*", *[F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY, SLICE)])
+
+    buckets = Window.partitionBy(*spec.series).orderBy(DAY, SLICE)
+    latest_first = Window.partitionBy(*spec.series).orderBy(F.desc(DAY), F.desc(SLICE))
+    # A run begins with a bucket's first reading if the bucket before ended in the other state.
+    begins = F.coalesce(F.lag("_last_on").over(buckets) != F.col("_first_on"), F.lit(False))
+    edges = edges.withColumn("_begin", F.when(begins, F.col("_first")))
+    later = F.last(F.coalesce("_begin", "_change"), ignorenulls=True).over(
+        latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    begun = F.col("_begin").isNotNull()
+    edges = edges.withColumn("_later", later).withColumns({
+        "_starts": F.col("_starts") + (begun & F.col("_first_on")).cast("int"),
+        "_short": F.col("_short")
+        + (begun & ~F.col("_first_on") & short(F.col("_begin"), F.coalesce("_change", "_later"))).cast("int")
+        + (~F.col("_last_on") & short(F.col("_last_change"), F.col("_later"))).cast("int")})
+    return edges.groupBy(*spec.series, F.trunc(DAY, "month").alias("month")).agg(
+        F.sum("_starts").alias("starts"), F.sum("_short").alias("short_stops"))
 
 
 def _sector(direction: Column, degrees: int) -> Column:

@@ -360,7 +360,7 @@ def power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_stop_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each turbine started and how often it stopped only briefly, per month."""
-    return dy.start_stop_cycles(cleaned(spark, data_dir))
+    return dy.start_stop_cycles(*cleaned_with_spec(spark, data_dir, keep_bucket=True))
 
 
 def wake_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,10 @@ def test_the_tables_of_a_release_do_not_repeat_the_cleaning(spark, small_dir):
     tables = gold_tables(jobs.cleaned(spark, small_dir, keep_bucket=True))
     for name, rows in tables.items():
         assert "Window" not in rows._jdf.queryExecution().executedPlan().toString(), name
+
+
+def test_cycles_compare_no_reading_with_its_whole_frame(spark, small_dir):
+    for job in (jobs.start_stop_cycles,):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "specifiedwindowframe(RangeFrame, -" not in plan, job.__name__
+        assert "1, unboundedfollowing$()" not in plan, job.__name__

@@ -26,15 +26,30 @@ def power_ramps(cleaned: DataFrame, spec: SeriesSpec = READINGS, hours: int = 4)
     Any two readings at most so far apart are compared. A change belongs to the day
     of its later reading. The last hours of a day are therefore also dealt to the
     next day, where they only serve as earlier readings.
+
+    Time is cut into spans of ``hours``. The readings before another one lie in its
+    own span, up to it, and in the span before, from ``hours`` earlier on. Both are
+    running extremes, so the work grows with the readings however dense they are.
     """
-    x, own_day = F.col(spec.target), utc_day(spec.time)
+    x, own_day, span = F.col(spec.target), utc_day(spec.time), hours * MICROS_PER_HOUR
     later_day = F.to_date(F.col(spec.time) + F.expr(f"INTERVAL {hours} HOURS"))
     rows = _measured(cleaned, spec).select(
-        *spec.series, spec.time, spec.target, own_day.alias("_own"), F.explode(F.array_distinct(F.array(own_day, later_day))).alias("date"))
-    before = (Window.partitionBy(*spec.series, "date").orderBy(F.unix_micros(spec.time))
-              .rangeBetween(-hours * MICROS_PER_HOUR, 0))
-    changes = rows.withColumns({"_rise": x - F.min(x).over(before), "_fall": F.max(x).over(before) - x})
-    return changes.where("date = _own").groupBy(*spec.series, "date").agg(
+        *spec.series, F.unix_micros(spec.time).alias("_at"), spec.target, own_day.alias("_own"),
+        F.explode(F.array_distinct(F.array(own_day, later_day))).alias("date")).repartition(*spec.series, "date")
+    # Each reading stands at its own instant, and once more ``hours`` earlier to look from there to the span's end.
+    looks = F.when(F.col("date") == F.col("_own"), F.array(F.lit(0), F.lit(span))).otherwise(F.array(F.lit(0)))
+    marks = rows.withColumn("_back", F.explode(looks)).withColumn("_at", F.col("_at") - F.col("_back"))
+    marks = marks.withColumns({"_span": F.floor(F.col("_at") / span), "_x": F.when(F.col("_back") == 0, x)})
+    in_span = Window.partitionBy(*spec.series, "date", "_span")
+    up_to = in_span.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = in_span.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = marks.withColumns({"_low": F.min("_x").over(up_to), "_high": F.max("_x").over(up_to),
+                               "_low_on": F.min("_x").over(onwards), "_high_on": F.max("_x").over(onwards)})
+    own = F.col("_back") == 0
+    changes = marks.where("date = _own").withColumns({
+        "_rise": x - F.when(own, F.col("_low")).otherwise(F.col("_low_on")),
+        "_fall": F.when(own, F.col("_high")).otherwise(F.col("_high_on")) - x})
+    return changes.groupBy(*spec.series, "date").agg(
         round_half_up(F.max("_rise"), 4).alias("max_rise_mw"), round_half_up(F.max("_fall"), 4).alias("max_fall_mw"))
 
 

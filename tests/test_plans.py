@@ -88,8 +88,8 @@ def test_the_tables_of_a_release_do_not_repeat_the_cleaning(spark, small_dir):
         assert "Window" not in rows._jdf.queryExecution().executedPlan().toString(), name
 
 
-def test_cycles_compare_no_reading_with_its_whole_frame(spark, small_dir):
-    for job in (jobs.start_stop_cycles,):
+def test_ramps_and_cycles_compare_no_reading_with_its_whole_frame(spark, small_dir):
+    for job in (jobs.power_ramps, jobs.start_stop_cycles):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "specifiedwindowframe(RangeFrame, -" not in plan, job.__name__
         assert "1, unboundedfollowing$()" not in plan, job.__name__

@@ -52,7 +52,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deduped_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesSpec]:
     valid = _valid(spark, data_dir)
-    return cl.dedup_latest(valid).select(*READINGS.reading_columns), READINGS
+    return cl.dedup_in_buckets(valid).select(*READINGS.reading_columns, cl.DAY, cl.SLICE, cl.BUCKET), READINGS
 
 
 def cleaned_with_spec(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> tuple[DataFrame, SeriesSpec]:
@@ -88,11 +88,11 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.attach_series_baseline(*_deduped_valid(spark, data_dir), impute=True)
+    return cl.drop_bucket(cl.attach_series_baseline(*_deduped_valid(spark, data_dir), impute=True))
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.cap_outliers(*_deduped_valid(spark, data_dir), impute=True)
+    return cl.drop_bucket(cl.cap_outliers(*_deduped_valid(spark, data_dir), impute=True))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

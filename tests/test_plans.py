@@ -80,6 +80,16 @@ def test_a_dense_day_is_spread_over_many_tasks_when_sliced(spark):
     assert tasks >= 3
 
 
+def _new_shuffles(df) -> int:
+    return _executed(df).split("== Initial Plan ==")[0].count("- Exchange hashpartitioning")
+
+
+def test_readings_are_shuffled_once_for_deduplication_and_filling(spark, small_dir):
+    # The other shuffle is that of the small table of days.
+    for job in (jobs.impute_missing, jobs.backward_fill, jobs.clean_readings):
+        assert _new_shuffles(job(spark, small_dir)) == 2, job.__name__
+
+
 def test_the_tables_of_a_release_do_not_repeat_the_cleaning(spark, small_dir):
     from galeforce.plans.releases import gold_tables
 

@@ -15,7 +15,7 @@ bounded by the sensor's sampling rate, not by the size of the data set, and
   the numerically stable way, and joined back on the bucket key.
 * De-duplication alone is a grouped aggregate on the natural key, so exact copies
   and re-ingests collapse map-side before the shuffle. Before filling it runs
-  inside the buckets instead, so the readings are shuffled once for both.
+  inside the buckets instead, so the readings are shuffled and sorted once for both.
 
 The bucket key is a non-null struct whose equality treats NULL fields as equal,
 so a NULL turbine id or NULL day is a bucket of its own and joins need no
@@ -38,6 +38,7 @@ SLICE = "_slice"
 BUCKET = "_bucket"
 SERIES_MEAN = "series_mean"
 SERIES_STD = "series_std"
+BUCKET_COLUMNS = (DAY, SLICE, BUCKET)
 _MIN_LONG = -(2**63)
 
 
@@ -48,30 +49,39 @@ def dedup_latest(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str
     greatest source file, then greatest source line). NULL key parts group
     together. Remaining ties are rows equal in the order columns; the greatest
     whole row wins, so the result is deterministic.
-
-    A frame with bucket columns is grouped inside its buckets, without a shuffle
-    if it is partitioned by them.
     """
-    keys, derived = list(spec.key), {}
-    if BUCKET in df.columns:
-        keys = [BUCKET, spec.time]
-        derived = {c: F.col(f"{BUCKET}.{c}").alias(c) for c in (*spec.series, DAY, SLICE)}
+    keys = list(spec.key)
     order = [c for c in (order if order is not None else spec.lineage) if c in df.columns]
-    rest = [c for c in df.columns if c not in keys and c not in order and c not in derived]
+    rest = [c for c in df.columns if c not in keys and c not in order]
     if not order and not rest:
         return df.dropDuplicates(keys)
     packed = F.struct(*[F.col(c) for c in order + rest])
     return (
         df.groupBy(*keys)
         .agg(F.max(packed).alias("_latest"))
-        .select(*keys, *derived.values(), *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
+        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
         .select(*df.columns)
     )
 
 
-def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str] | None = None) -> DataFrame:
-    """:func:`dedup_latest` for a frame that is filled next: partitioned by its buckets, whose columns stay."""
-    return dedup_latest(with_bucket(df, spec).repartition(BUCKET), spec, order)
+def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str] | None = None,
+                     newest_first: bool = False) -> DataFrame:
+    """:func:`dedup_latest` for a frame that is filled next: partitioned by its buckets, whose columns stay.
+
+    The rows of a bucket come out in order of time, so filling needs no sort of its
+    own; ``newest_first`` suits a backward fill.
+    """
+    b = with_bucket(df, spec).repartition(BUCKET)
+    order = [c for c in (order if order is not None else spec.lineage) if c in df.columns]
+    rest = [c for c in df.columns if c not in (*spec.key, *order, *BUCKET_COLUMNS)]
+    within = Window.partitionBy(BUCKET)
+    instant = F.coalesce(F.unix_micros(spec.time), F.lit(_MIN_LONG))
+    # Copies of a reading are neighbours, the one to keep last, or first where the newest comes first.
+    if newest_first:
+        beside = F.lag(instant).over(within.orderBy(*[F.col(c).desc_nulls_last() for c in (spec.time, *order, *rest)]))
+    else:
+        beside = F.lead(instant).over(within.orderBy(*[F.col(c).asc_nulls_first() for c in (spec.time, *order, *rest)]))
+    return b.withColumn("_beside", beside).where(~F.col("_beside").eqNullSafe(instant)).drop("_beside")
 
 
 def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
@@ -305,7 +315,7 @@ def clean(df: DataFrame, spec: SeriesSpec = READINGS, n_std: float | Column = 3.
     latest = dedup_in_buckets(df, spec, order)
     if repair:
         latest = nullify_out_of_range(latest)
-    b = latest.select(*spec.reading_columns, *keep, DAY, SLICE, BUCKET)
+    b = latest.select(*spec.reading_columns, *keep, *BUCKET_COLUMNS)
     out = fill_bucketed(b, spec, "impute", n_std=n_std)
     return out if keep_bucket else drop_bucket(out)
 

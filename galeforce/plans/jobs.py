@@ -50,9 +50,10 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.valid_rows(raw, default_rules_of(spark, data_dir))
 
 
-def _deduped_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesSpec]:
+def _deduped_valid(spark: SparkSession, data_dir: str, newest_first: bool = False) -> tuple[DataFrame, SeriesSpec]:
     valid = _valid(spark, data_dir)
-    return cl.dedup_in_buckets(valid).select(*READINGS.reading_columns, cl.DAY, cl.SLICE, cl.BUCKET), READINGS
+    latest = cl.dedup_in_buckets(valid, newest_first=newest_first)
+    return latest.select(*READINGS.reading_columns, *cl.BUCKET_COLUMNS), READINGS
 
 
 def cleaned_with_spec(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> tuple[DataFrame, SeriesSpec]:
@@ -80,7 +81,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.backward_fill(*_deduped_valid(spark, data_dir))
+    return cl.backward_fill(*_deduped_valid(spark, data_dir, newest_first=True))
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:

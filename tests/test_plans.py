@@ -90,6 +90,13 @@ def test_readings_are_shuffled_once_for_deduplication_and_filling(spark, small_d
         assert _new_shuffles(job(spark, small_dir)) == 2, job.__name__
 
 
+def test_deduplication_and_filling_share_one_sort(spark, small_dir):
+    for job in (jobs.impute_missing, jobs.backward_fill, jobs.clean_readings):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan, job.__name__
+        assert plan.split("REPARTITION_BY_COL")[0].count("- Sort [_bucket") == 1, job.__name__
+
+
 def test_the_tables_of_a_release_do_not_repeat_the_cleaning(spark, small_dir):
     from galeforce.plans.releases import gold_tables
 

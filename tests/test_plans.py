@@ -110,3 +110,8 @@ def test_ramps_and_cycles_compare_no_reading_with_its_whole_frame(spark, small_d
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "specifiedwindowframe(RangeFrame, -" not in plan, job.__name__
         assert "1, unboundedfollowing$()" not in plan, job.__name__
+
+
+def test_only_failing_rows_are_searched_for_the_rules_they_break(spark, small_dir):
+    plan = jobs.quality_quarantine(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Filter (size(" not in plan

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions import utc_day
+from galeforce.operators.cleaning import BUCKET
+from galeforce.session import stored
 from galeforce.spec import READINGS, SeriesSpec
 
 HOURS_PER_DAY = 24
@@ -90,11 +92,13 @@ def outage_losses(outages: DataFrame, cleaned: DataFrame, spec: SeriesSpec = REA
     estimated.
     """
     hour = _hour(spec).alias("_hour")
-    yields = (
+    turbine = [BUCKET] if BUCKET in cleaned.columns else spec.series
+    # Buckets that the readings still have keep each turbine's hours together. The yields are stored, since
+    # the join's conditions on keys would reach one of the two reads of the shuffled readings, and so double it.
+    yields = stored(
         cleaned.where(F.col(spec.target).isNotNull() & F.col(spec.time).isNotNull())
-        .groupBy(*spec.series, hour).agg(F.avg(spec.target).alias("_power"))
-        .groupBy(site, "_hour").agg(F.avg("_power").alias("_power"))
-    )
+        .groupBy(*turbine, hour).agg(F.first(site).alias("_site"), F.avg(spec.target).alias("_power"))
+        .groupBy(F.col("_site").alias(site), "_hour").agg(F.avg("_power").alias("_power")), "hourly-yields")
     return (
         _missing_hours(outages).join(yields, [site, "_hour"], "left")
         .groupBy(*spec.series, "outage_start", "hours_missing")

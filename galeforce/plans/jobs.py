@@ -376,7 +376,7 @@ def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each outage cost, estimated from the site's other turbines."""
-    return up.outage_losses(outage_episodes(spark, data_dir), cleaned(spark, data_dir))
+    return up.outage_losses(outage_episodes(spark, data_dir), cleaned(spark, data_dir, keep_bucket=True))
 
 
 def robust_power_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,11 @@ def test_ramps_and_cycles_compare_no_reading_with_its_whole_frame(spark, small_d
         assert "1, unboundedfollowing$()" not in plan, job.__name__
 
 
+def test_outage_losses_repeat_no_cleaning(spark, small_dir):
+    plan = jobs.outage_losses(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" not in plan
+
+
 def test_only_failing_rows_are_searched_for_the_rules_they_break(spark, small_dir):
     plan = jobs.quality_quarantine(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Filter (size(" not in plan

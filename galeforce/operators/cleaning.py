@@ -69,9 +69,10 @@ def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence
     """:func:`dedup_latest` for a frame that is filled next: partitioned by its buckets, whose columns stay.
 
     The rows of a bucket come out in order of time, so filling needs no sort of its
-    own; ``newest_first`` suits a backward fill.
+    own; ``newest_first`` suits a backward fill. Readings read from a table of
+    :func:`store_in_buckets` are not shuffled again.
     """
-    b = with_bucket(df, spec).repartition(BUCKET)
+    b = df if BUCKET in df.columns else with_bucket(df, spec).repartition(BUCKET)
     order = [c for c in (order if order is not None else spec.lineage) if c in df.columns]
     rest = [c for c in df.columns if c not in (*spec.key, *order, *BUCKET_COLUMNS)]
     within = Window.partitionBy(BUCKET)
@@ -84,6 +85,17 @@ def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence
     return b.withColumn("_beside", beside).where(~F.col("_beside").eqNullSafe(instant)).drop("_beside")
 
 
+def store_in_buckets(df: DataFrame, table: str, spec: SeriesSpec = READINGS) -> DataFrame:
+    """Write readings to a new table laid out by their buckets, so that they can be cleaned repeatedly after one shuffle.
+
+    The table has as many parts as the session has shuffle partitions.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = with_bucket(df, spec).repartition(parts, BUCKET)
+    b.write.format("parquet").bucketBy(parts, BUCKET).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def with_bucket(df: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
     """Add the UTC day and the (series, day) bucket key, unless already present."""
     if BUCKET in df.columns:

@@ -112,6 +112,17 @@ def test_ramps_and_cycles_compare_no_reading_with_its_whole_frame(spark, small_d
         assert "1, unboundedfollowing$()" not in plan, job.__name__
 
 
+def test_readings_stored_in_buckets_are_cleaned_without_another_shuffle(spark, small_dir):
+    from galeforce.operators import cleaning as cl
+    from galeforce.sources.tables import fresh_namespace, read_readings
+
+    raw = read_readings(spark, small_dir)
+    table = cl.store_in_buckets(raw, f"{fresh_namespace(spark, 'buckets')}.readings")
+    cleaned = cl.clean(table)
+    assert sorted(map(str, cleaned.collect())) == sorted(map(str, cl.clean(raw).collect()))
+    assert _new_shuffles(cleaned) == 1  # that of the small table of days
+
+
 def test_outage_losses_repeat_no_cleaning(spark, small_dir):
     plan = jobs.outage_losses(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" not in plan

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from galeforce.llm.common import map_arrow, text_slices
 from galeforce.llm.tokens import encoder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from galeforce.llm.common import offsets_of, string_hashes
 
-#: Words whose ids a worker remembers, at about 40 bytes each.
-REMEMBERED = 1_500_000
+#: Words whose ids a worker remembers, at about 40 bytes each, before it drops those that have not come up again.
+REMEMBERED = 500_000
 #: Strings that the tokenizer gets at once; it takes about a kilobyte for each.
 ENCODED_AT_ONCE = 5000
 #: A space that follows other white space: the two may share a token.
@@ -35,12 +35,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([SPACE_RUN, *special])
-        self.forget()
-
-    def forget(self) -> None:
         self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)
         self.pool = np.zeros(0, np.uint32)
 
+    def forget(self) -> None:
+        """Keep only the words that have come up again since the last time."""
+        self.hashes, starts, self.sizes = (x[self.again] for x in (self.hashes, self.starts, self.sizes))
+        ends = offsets_of(self.sizes)
+        self.pool = self.pool[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], self.sizes)]
+        self.starts, self.again = ends[:-1], np.zeros(len(starts), bool)
+
     def add(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode strings into the pool; returns where the ids of each start, and how many they are."""
         sizes, ids = [np.zeros(0, np.int64)], [self.pool]
@@ -61,12 +66,14 @@ class Encoder:
         known = np.zeros(len(keys), bool)
         inside = at < len(self.hashes)
         known[inside] = self.hashes[at[inside]] == keys[inside]
+        self.again[at[known]] = True
         starts, sizes = self.add([lead + x for x in words.filter(pa.array(~known)).to_pylist()])
         hashes = np.concatenate((self.hashes, keys[~known]))
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.starts = np.concatenate((self.starts, starts))[order]
         self.sizes = np.concatenate((self.sizes, sizes))[order]
+        self.again = np.concatenate((self.again, np.zeros(len(sizes), bool)))[order]
         at = np.searchsorted(self.hashes, keys)
         return self.starts[at], self.sizes[at]
 

@@ -130,6 +130,22 @@ def test_packed_pieces_join_to_the_documents(documents):
     assert binary_lengths(9000, 4096) == [4096, 4096, 512, 256, 32, 8]
 
 
+def test_an_encoder_forgets_words_that_do_not_come_up_again(monkeypatch):
+    import pyarrow as pa
+
+    from galeforce.llm import tokens
+
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    encoder, rng = tokens.Encoder(tokenizer("word_bpe_49k.json")), random.Random(5)
+    for _ in range(20):
+        text = " ".join(["again and again", *invented_words(rng, 15), "two  spaces"[:rng.choice([3, 11])]])
+        ids, offsets = encoder.encode(pa.array([text, "again and"]), 2)
+        plain = [encoder.tokenizer.encode(x, add_special_tokens=False).ids + [2] for x in (text, "again and")]
+        assert ids.tolist() == sum(plain, []) and offsets[1] == len(plain[0])
+    encoder.forget()
+    assert 0 < len(encoder.hashes) <= 20 and len(encoder.pool) == encoder.sizes.sum()
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/e"), ("allow", "a.b.net", "/e"), ("block", "b.net", "/e")]

@@ -12,9 +12,8 @@ the second batch only. With
 readings instead, and stored anomalies of those days that no longer qualify
 are removed.
 
-Failure safety: the new batch is materialised before anything is written (the
-key anti-join reads the table that is about to change), and the cleaned
-readings are written last. A run stopped between writes therefore finds the
+Failure safety: the new readings are cleaned and stored before anything is written
+to the tables, and the cleaned readings are written last. A run stopped between writes therefore finds the
 same new keys when restarted and writes the same rows again.
 """
 
@@ -30,7 +29,7 @@ from galeforce.operators import anomalies as an
 from galeforce.operators import cleaning as cl
 from galeforce.operators import summaries as sm
 from galeforce.plans.layers import table_counts
-from galeforce.session import configure, shared_dir
+from galeforce.session import configure, stored
 from galeforce.sources.tables import by_partition, new_records, upsert_table
 from galeforce.spec import READINGS, SeriesSpec
 
@@ -110,33 +109,34 @@ def incremental_run(spark: SparkSession, batch: DataFrame, tables: IncrementalTa
     (greatest wins) which copy of a key survives de-duplication.
     """
     configure(spark)
-    shared_dir(spark)
     keys = list(spec.key)
     day = F.to_date(F.col(spec.time))
-    new = new_records(batch, tables.cleaned, keys, EVENT_DATE, day).checkpoint()
-    if new.isEmpty():
+    new = new_records(batch, tables.cleaned, keys, EVENT_DATE, day)
+    # The daily baseline is found while the readings still lie together by turbine and day.
+    based = an.attach_daily_baseline(cl.clean(new, spec, repair=True, order=order, keep_bucket=True), spec)
+    based = stored(cl.drop_bucket(based))
+    if based.isEmpty():
         return _counts(spark, tables)
-
-    cleaned = cl.clean(new, spec, repair=True, order=order).checkpoint()
+    cleaned = based.select(*spec.reading_columns)
     dated = cleaned.withColumn(EVENT_DATE, F.to_date(F.col(spec.time)))
     daily_keys = [*spec.series, "date"]
 
     if recompute and spark.catalog.tableExists(tables.cleaned):
         groups = dated.select(*spec.series, EVENT_DATE).distinct()
         parts = [r[0] for r in groups.select(EVENT_DATE).distinct().collect()]
-        stored = _in_partitions(spark.table(tables.cleaned), EVENT_DATE, parts)
-        stored = stored.join(groups, _null_safe(stored, groups, [*spec.series, EVENT_DATE]), "left_semi")
-        stored = stored.join(dated, _equal(stored, dated, keys), "left_anti")
-        merged = stored.unionByName(dated.select(*stored.columns)).drop(EVENT_DATE)
+        known = _in_partitions(spark.table(tables.cleaned), EVENT_DATE, parts)
+        known = known.join(groups, _null_safe(known, groups, [*spec.series, EVENT_DATE]), "left_semi")
+        known = known.join(dated, _equal(known, dated, keys), "left_anti")
+        merged = known.unionByName(dated.select(*known.columns)).drop(EVENT_DATE)
         # both are read several times, and before the tables they come from change
-        daily = sm.daily_summary(merged, spec).checkpoint()
-        flagged = an.detect_anomalies(merged, spec).withColumn(EVENT_DATE, F.to_date(F.col(spec.time))).checkpoint()
+        daily = stored(sm.daily_summary(merged, spec))
+        flagged = stored(an.detect_anomalies(merged, spec).withColumn(EVENT_DATE, F.to_date(F.col(spec.time))))
         daily_groups = groups.withColumnRenamed(EVENT_DATE, "date")
         replace_groups(spark, tables.daily, daily, daily_groups, daily_keys, "date")
         replace_groups(spark, tables.anomalies, flagged, groups, [*spec.series, EVENT_DATE], EVENT_DATE)
     else:
-        upsert_table(sm.daily_summary(cleaned, spec).checkpoint(), tables.daily, daily_keys, "date")
-        upsert_table(an.detect_anomalies(cleaned, spec).checkpoint(), tables.anomalies, keys, EVENT_DATE,
+        upsert_table(stored(sm.daily_summary(cleaned, spec)), tables.daily, daily_keys, "date")
+        upsert_table(stored(an.exceeding(based, spec)), tables.anomalies, keys, EVENT_DATE,
                      F.to_date(F.col(spec.time)))
 
     upsert_table(cleaned, tables.cleaned, keys, EVENT_DATE, F.to_date(F.col(spec.time)))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from galeforce.session import stored as materialised
 from galeforce.spec import RAW_COLUMNS
 
 
@@ -98,14 +99,17 @@ def unused_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(namespace + row.tableName for row in tables if row.tableName not in current)
 
 
-#: Files that one write adds to a partition at most.
+#: Files that one write adds at most to a partition of up to 512 MB; larger ones get more.
 FILES_PER_PARTITION = 8
 
 
 def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
-    """Bring each partition's rows to a few tasks, so that a write makes few files."""
-    others = [c for c in df.columns if c != partition_col]
-    return df.repartition(partition_col, F.pmod(F.xxhash64(*others), F.lit(FILES_PER_PARTITION)))
+    """Bring each partition's rows together, so that a write makes few files.
+
+    A large partition is cut into several tasks. Neighbouring rows stay together, which
+    keeps series packed well.
+    """
+    return df.hint("rebalance", partition_col)
 
 
 def _widen(spark: SparkSession, table: str, incoming: T.StructType) -> list[str]:
@@ -203,8 +207,9 @@ def upsert_table(
     The table is partitioned by ``partition_col`` (computed from
     ``partition_value`` when given; the key must determine it). The first call
     creates the table from ``source``. Later calls rewrite only the partitions
-    the source touches: the stored rows there whose key equals no source key,
-    plus every source row. Keys match by ``=``, so a row with a NULL key part
+    in which a stored row is replaced: the stored rows there whose key equals no
+    source key, plus the source's rows. Rows of other partitions are added to what
+    is there. Keys match by ``=``, so a row with a NULL key part
     never matches and is always inserted. A source repeating a non-null key is
     rejected with ``ValueError`` before anything is written.
 
@@ -230,10 +235,17 @@ def upsert_table(
     wanted = part.isin([v for v in touched if v is not None])
     if None in touched:
         wanted = wanted | part.isNull()
-    in_touched = stored.filter(wanted)
-    kept = in_touched.join(source, _keys_equal(in_touched, source, keys), "left_anti")
-    content = kept.unionByName(source).select(*columns)
-    by_partition(content, partition_col).write.insertInto(table, overwrite=True)
+    in_touched = stored.filter(wanted).select(*dict.fromkeys([partition_col, *keys]))
+    source_keys = source.select(*keys)
+    replaced = in_touched.join(source_keys, _keys_equal(in_touched, source_keys, keys))
+    rewritten = [r[0] for r in replaced.select(in_touched[partition_col]).distinct().collect()]
+    changed = F.coalesce(part.isin(rewritten), F.lit(False))
+    if rewritten:
+        before = stored.filter(changed)
+        kept = before.join(source, _keys_equal(before, source, keys), "left_anti")
+        content = kept.unionByName(source.filter(changed)).select(*columns)
+        by_partition(content, partition_col).write.insertInto(table, overwrite=True)
+    by_partition(source.filter(~changed), partition_col).write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -245,6 +257,9 @@ def new_records(df: DataFrame, table: str, keys: Sequence[str], partition_col: s
     NULL key parts never equal anything, so such rows are always new. When the
     table is partitioned by ``partition_col`` and ``partition_value`` computes
     it from a row's key, only the stored partitions the batch touches are read.
+
+    Keys alone are compared, and the new ones are kept in the shared folder. The result
+    therefore stays the same when the table changes.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
@@ -253,8 +268,12 @@ def new_records(df: DataFrame, table: str, keys: Sequence[str], partition_col: s
     if partition_col is not None and partition_value is not None:
         touched = [r[0] for r in df.select(partition_value.alias("_p")).distinct().collect() if r[0] is not None]
         stored = stored.filter(F.col(partition_col).isin(touched))
-    stored = stored.select(*keys)
-    return df.join(stored, _keys_equal(df, stored, keys), "left_anti")
+    stored, given = stored.select(*keys), df.select(*keys)
+    new = materialised(given.join(stored, _keys_equal(given, stored, keys), "left_anti"), "new-keys")
+    same = F.lit(True)
+    for k in keys:
+        same = same & df[k].eqNullSafe(new[k])
+    return df.join(new, same, "left_semi")
 
 
 def fresh_namespace(spark: SparkSession, label: str) -> str:

@@ -55,6 +55,20 @@ def test_upsert_writes_few_files_whatever_the_number_of_tasks(spark):
         assert files.count() == 20 and files.agg(F.max("count")).first()[0] <= tables.FILES_PER_PARTITION
 
 
+def test_upsert_rewrites_only_partitions_with_replaced_rows(spark):
+    t = f"{tables.fresh_namespace(spark, 't')}.readings"
+
+    def files():
+        return {r[0] for r in spark.table(t).select(F.input_file_name()).distinct().collect()}
+
+    tables.upsert_table(_rows(spark, [3, 30]), t, KEYS, "event_date", day_of())
+    before = files()
+    tables.upsert_table(_rows(spark, [4, 30], 2.0), t, KEYS, "event_date", day_of())
+    kept = before & files()
+    assert len(kept) == 1 and "event_date=" in min(kept)
+    assert [r.power_output for r in spark.table(t).orderBy("timestamp").collect()] == [1.0, 2.0, 2.0]
+
+
 def test_upsert_never_matches_null_keys(spark):
     t = f"{tables.fresh_namespace(spark, 't')}.readings"
     nulls = readings(spark, [(None, 1, 1.0, 1.0, 1.0)])
@@ -79,6 +93,15 @@ def test_new_records_are_those_with_unseen_keys(spark):
     assert [r["timestamp"] for r in found] == [hour(9), hour(90)]
 
 
+def test_new_records_stay_the_same_when_the_table_changes(spark):
+    t = f"{tables.fresh_namespace(spark, 't')}.readings"
+    tables.upsert_table(_rows(spark, [8]), t, KEYS, "event_date", day_of())
+    batch = _rows(spark, [8, 9]).unionByName(readings(spark, [(None, 1, 1.0, 1.0, 1.0)]))
+    found = tables.new_records(batch, t, KEYS)
+    tables.upsert_table(_rows(spark, [9]), t, KEYS, "event_date", day_of())
+    assert {r.timestamp for r in found.collect()} == {hour(9), None}
+
+
 def test_failed_overwrite_keeps_the_old_rows(spark):
     t = f"{tables.fresh_namespace(spark, 't')}.r"
     tables.overwrite_table(_rows(spark, range(7)), t)

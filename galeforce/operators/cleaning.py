@@ -24,6 +24,7 @@ null-safe rewrite that would break the partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,8 @@ SERIES_MEAN = "series_mean"
 SERIES_STD = "series_std"
 BUCKET_COLUMNS = (DAY, SLICE, BUCKET)
 _MIN_LONG = -(2**63)
+#: Readings in a part of a table laid out by buckets, on average and at most.
+ROWS_PER_PART = 2_000_000
 
 
 def dedup_latest(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence[str] | None = None) -> DataFrame:
@@ -88,9 +91,10 @@ def dedup_in_buckets(df: DataFrame, spec: SeriesSpec = READINGS, order: Sequence
 def store_in_buckets(df: DataFrame, table: str, spec: SeriesSpec = READINGS) -> DataFrame:
     """Write readings to a new table laid out by their buckets, so that they can be cleaned repeatedly after one shuffle.
 
-    The table has as many parts as the session has shuffle partitions.
+    The table has as many parts as the session has shuffle partitions, or more if they
+    would hold over ``ROWS_PER_PART`` readings: later steps sort each part in one task.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / ROWS_PER_PART))
     b = with_bucket(df, spec).repartition(parts, BUCKET)
     b.write.format("parquet").bucketBy(parts, BUCKET).saveAsTable(table)
     return df.sparkSession.table(table)

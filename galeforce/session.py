@@ -18,15 +18,24 @@ SQL_SETTINGS = {
 }
 
 
+#: Parts into which shuffles are cut at least, before adaptive execution merges the small ones.
+#: Up to 200, Spark writes them without sorting.
+SHUFFLE_PARTS = 200
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the engine's runtime settings to an existing session.
 
     Calendar days are UTC days whatever the host's zone, adaptive execution
     re-plans joins and shuffle sizes from runtime statistics, and partitioned
-    overwrites replace only the partitions a write touches.
+    overwrites replace only the partitions a write touches. Shuffles start with many
+    parts, so that those of a large table fit in memory also where the session's number
+    of shuffle partitions suits small ones.
     """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
+    parts = max(SHUFFLE_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))
     return spark
 
 

@@ -123,6 +123,24 @@ def test_readings_stored_in_buckets_are_cleaned_without_another_shuffle(spark, s
     assert _new_shuffles(cleaned) == 1  # that of the small table of days
 
 
+def test_many_readings_are_stored_in_more_parts(spark, small_dir, monkeypatch):
+    from galeforce.operators import cleaning as cl
+    from galeforce.sources.tables import fresh_namespace, read_readings
+
+    monkeypatch.setattr(cl, "ROWS_PER_PART", 100)
+    name = f"{fresh_namespace(spark, 'buckets')}.readings"
+    raw = read_readings(spark, small_dir).limit(5000)
+    cl.store_in_buckets(raw, name)
+    assert spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").first().data_type == "50"
+
+
+def test_shuffles_start_with_many_parts_whatever_the_session_sets(spark):
+    from galeforce.session import configure
+
+    parts = configure(spark).conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert int(parts) >= 200
+
+
 def test_outage_losses_repeat_no_cleaning(spark, small_dir):
     plan = jobs.outage_losses(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" not in plan
